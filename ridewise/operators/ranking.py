@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridewise.operators.joins import broadcast_if_small
+
 STATION = "start_station_name"
 
 
@@ -43,10 +45,12 @@ def busiest_station_trips(trips: DataFrame, k: int = 1) -> DataFrame:
 def station_trips(trips: DataFrame, stations: DataFrame, name_col: str = "station_name") -> DataFrame:
     """Rides whose station equals a listed name exactly; a name listed twice selects once.
 
-    A semi join: the planner broadcasts the list when its measured size is
-    under the broadcast threshold and shuffles both sides otherwise.
+    A semi join against the distinct listed names.  A list of checked small
+    size is broadcast, so a station holding a large share of the rides never
+    lands in one shuffle partition; a larger list is shuffle-joined.
     """
-    names = stations.select(F.col(name_col).alias("_target")).where(F.col("_target").isNotNull())
+    names = stations.select(F.col(name_col).alias("_target")).where(F.col("_target").isNotNull()).distinct()
+    names = broadcast_if_small(names)
     return trips.join(names, trips[STATION] == names["_target"], "left_semi")
 
 

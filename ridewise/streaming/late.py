@@ -9,7 +9,8 @@ when the end of its window is at or before that watermark.
 
 The per-batch table has one row per trigger interval of the feed (8,640 for
 a day at 10 seconds), so the running maximum over it is computed in one
-partition and joined back to the events on the batch number.
+partition and joined back to the events on the batch number, broadcast
+when its checked size allows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridewise.operators.joins import broadcast_if_small
+from ridewise.sources.storage import shared_dir
 from ridewise.streaming.counts import countable
 
 
@@ -36,7 +39,11 @@ def mark_late_events(
         "batch",
         (F.max("batch_max").over(earlier) - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"),
     )
-    joined = timed.join(marks, "batch")
+    # Store the small per-batch table once so the size check and the join
+    # do not both recompute it from the events.
+    shared_dir(events.sparkSession)
+    marks = marks.checkpoint(eager=True)
+    joined = timed.join(broadcast_if_small(marks), "batch")
     window_end = F.window("event_time", window).end
     late = F.coalesce(window_end <= F.col("watermark"), F.lit(False))
     return joined.withColumn("is_late", late)

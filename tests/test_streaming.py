@@ -120,3 +120,39 @@ def test_late_event_replay(spark):
     # The watermark after arrivals up to second 69 is 60 - 30 = 30 seconds:
     # A's row at 5 s (window end 10 s) is dropped; C's and B's rows are not.
     assert report == {"A": 1}
+
+
+def test_bare_station_lines_count_by_arrival(spark, scratch):
+    from ridewise.streaming.sources import event_stream
+
+    folder = f"{scratch}/lines"
+    os.makedirs(folder)
+    with open(f"{folder}/a.txt", "w") as f:
+        f.write("Oak\nElm\nOak\n")
+    events = event_stream(spark, "text", {"path": folder}, station_col="value")
+    runner.run_complete(counts.station_totals(events), f"{scratch}/out", f"{scratch}/ckpt")
+    got = {r.station: r.rides for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {"Oak": 2, "Elm": 1}
+
+
+def test_live_job_resumes_from_its_checkpoint(spark, data_root, scratch):
+    from ridewise.plans import live
+
+    source = f"{data_root}/odd/station_events.parquet"
+    events = spark.read.parquet(source)
+    first, second = events.randomSplit([0.5, 0.5], seed=7)
+    os.makedirs(f"{scratch}/in")
+
+    def deliver(df, tag):
+        df.write.parquet(f"{scratch}/stage-{tag}")
+        for name in os.listdir(f"{scratch}/stage-{tag}"):
+            if name.endswith(".parquet"):
+                os.link(f"{scratch}/stage-{tag}/{name}", f"{scratch}/in/{tag}-{name}")
+
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    deliver(first, "a")
+    live.run_live_query(spark, "live_station_totals", f"{scratch}/in", out, ckpt, file_glob="*.parquet")
+    deliver(second, "b")
+    resumed = live.run_live_query(spark, "live_station_totals", f"{scratch}/in", out, ckpt, file_glob="*.parquet")
+    batch = counts.station_totals(events)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, batch.collect()))
