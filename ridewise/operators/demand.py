@@ -123,23 +123,34 @@ def holdout_distinct(marked: DataFrame) -> DataFrame:
 
 
 def split_sizes(series: DataFrame, fraction: float = DEFAULT_TRAIN_FRACTION) -> DataFrame:
-    """Per station: complete samples, training rows and distinct holdout rows (0 when none)."""
-    marked = mark_train(lag_samples(series), fraction)
-    sizes = marked.groupBy(STATION).agg(
-        F.count(F.lit(1)).alias("n_total"), F.count_if("is_train").alias("n_train")
+    """Per station: complete samples, training rows and distinct holdout rows (0 when none).
+
+    One pipeline over the series: the lag window also carries a running
+    count of complete samples, so every station (with or without samples)
+    keeps its rows until the final per-station aggregate.
+    """
+    lagged = lag_features(series)
+    complete = F.col("hour_ts").isNotNull()
+    for k in range(1, LAG_COUNT + 1):
+        complete = complete & F.col(f"lag_{k}").isNotNull()
+    ordered = _series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    station = Window.partitionBy(STATION)
+    flagged = lagged.withColumn("_complete", complete).withColumns(
+        {
+            "_position": F.count_if("_complete").over(ordered),
+            "_size": F.count_if("_complete").over(station),
+        }
     )
-    tests = holdout_distinct(marked).groupBy(STATION).agg(F.count(F.lit(1)).alias("n_test"))
-    stations = series.select(STATION).distinct()
-    zero = F.lit(0).cast("bigint")
-    return (
-        stations.join(sizes, STATION, "left")
-        .join(tests, STATION, "left")
-        .select(
-            STATION,
-            F.coalesce("n_total", zero).alias("n_total"),
-            F.coalesce("n_train", zero).alias("n_train"),
-            F.coalesce("n_test", zero).alias("n_test"),
-        )
+    is_train = F.col("_complete") & (F.col("_position") <= F.floor(F.col("_size") * F.lit(fraction)))
+    combos = (
+        flagged.withColumn("_train", is_train)
+        .groupBy(STATION, *LAG_COLUMNS, "demand", "_complete")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.count_if("_train").alias("_train_rows"))
+    )
+    return combos.groupBy(STATION).agg(
+        F.coalesce(F.sum(F.when(F.col("_complete"), F.col("_rows"))), F.lit(0)).cast("bigint").alias("n_total"),
+        F.sum("_train_rows").cast("bigint").alias("n_train"),
+        F.count_if(F.col("_complete") & (F.col("_train_rows") == 0)).alias("n_test"),
     )
 
 

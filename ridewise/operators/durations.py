@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewise.functions.time import duration_seconds
+from ridewise.sources.storage import shared_dir
 
 DEFAULT_MAX_MINUTES = 120
 DEFAULT_BINS = 50
@@ -87,6 +88,14 @@ def _length_counts(trips: DataFrame, max_minutes: int, by: list[str]) -> DataFra
     )
 
 
+def _stored_lengths(lengths: DataFrame) -> DataFrame:
+    # The bin edges and the bin counts both derive from the length table.
+    # Storing it once (it has at most one row per length and rider value)
+    # keeps the rides from being scanned a second time for the edges.
+    shared_dir(lengths.sparkSession)
+    return lengths.checkpoint(eager=True)
+
+
 def _bin_index(seconds: Column, lo: Column, hi: Column, bins: int) -> Column:
     span = hi - lo
     regular = F.least(F.lit(bins - 1), F.floor((seconds - lo) * bins / span))
@@ -124,7 +133,7 @@ def duration_histogram(
     half a minute each way and all rides fall in the middle bin.  Empty bins
     are 0; no ride in range gives no rows.
     """
-    lengths = _length_counts(trips, max_minutes, [])
+    lengths = _stored_lengths(_length_counts(trips, max_minutes, []))
     binned = (
         _with_range(lengths)
         .withColumn("bin", _bin_index(F.col("seconds"), F.col("lo"), F.col("hi"), bins))
@@ -147,7 +156,7 @@ def duration_histogram_by_type(
     Bin edges come from all in-range rides together.  Every rider value with
     an in-range ride gets all bins, 0 where empty.
     """
-    lengths = _length_counts(trips, max_minutes, ["member_casual"])
+    lengths = _stored_lengths(_length_counts(trips, max_minutes, ["member_casual"]))
     binned = (
         _with_range(lengths)
         .withColumn("bin", _bin_index(F.col("seconds"), F.col("lo"), F.col("hi"), bins))

@@ -123,3 +123,76 @@ def station_rider_mix(trips: DataFrame, types: Sequence[str] = RIDER_TYPES) -> D
 def hourly_system_demand(trips: DataFrame) -> DataFrame:
     """``(hour_ts, rides)``: rides per clock hour over all stations, null hour included."""
     return trips.groupBy(hour_start("start_time").alias("hour_ts")).agg(_rides())
+
+
+def ride_cube(trips: DataFrame, max_minutes: int = 120) -> DataFrame:
+    """Rides folded to one row per (station, day, hour, rider type).
+
+    Each row keeps its ride count and the count and total seconds of its
+    in-range rides (over 0 and at most ``max_minutes``).  Every ride-count
+    report and the headline numbers are sums over this table, which grows
+    with stations x days x hours instead of with rides.
+    """
+    seconds = F.unix_timestamp("end_time") - F.unix_timestamp("start_time")
+    in_range = (seconds > 0) & (seconds <= max_minutes * 60)
+    return trips.groupBy("start_station_name", "start_date", "start_hour", "member_casual").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count_if(in_range).alias("kept"),
+        F.sum(F.when(in_range, seconds)).alias("secs"),
+    )
+
+
+def _cube_total(cube: DataFrame, *keys: str) -> DataFrame:
+    return cube.groupBy(*keys).agg(F.sum("rides").alias("rides"))
+
+
+def cube_reports(cube: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The ride-count reports of the report job, as sums over a :func:`ride_cube`."""
+    station = F.col("start_station_name")
+    return {
+        "top_start_stations": _cube_total(cube.where(station.isNotNull()), "start_station_name")
+        .orderBy(F.desc("rides"), station.asc())
+        .limit(k),
+        "rides_by_rider_type": _cube_total(cube, "member_casual"),
+        "rides_by_hour": _cube_total(cube, "start_hour").orderBy(F.col("start_hour").asc_nulls_first()),
+        "rides_by_hour_and_type": _cube_total(cube, "start_hour", "member_casual").orderBy(
+            F.col("start_hour").asc_nulls_first(), F.col("member_casual").asc_nulls_first()
+        ),
+        "rides_by_day": _cube_total(cube, "start_date").orderBy(F.col("start_date").asc_nulls_first()),
+    }
+
+
+def cube_summary(cube: DataFrame) -> DataFrame:
+    """One row: total rides, day groups, daily mean, mean in-range minutes, busiest station.
+
+    The busiest station (most rides, ties to the smaller name) enters as a
+    scalar subquery over the bounded top-1 plan.
+    """
+    station = F.col("start_station_name")
+    top = (
+        _cube_total(cube.where(station.isNotNull()), "start_station_name")
+        .orderBy(F.desc("rides"), station.asc())
+        .limit(1)
+        .select(F.struct("start_station_name", "rides").alias("top"))
+        .scalar()
+    )
+    per_day = cube.groupBy("start_date").agg(
+        F.sum("rides").alias("rides"), F.sum("secs").alias("secs"), F.sum("kept").alias("kept")
+    )
+    return (
+        per_day.agg(
+            F.coalesce(F.sum("rides"), F.lit(0)).cast("bigint").alias("total_rides"),
+            F.count(F.lit(1)).alias("day_groups"),
+            F.try_divide(F.sum("rides").cast("double"), F.count(F.lit(1))).alias("mean_daily_rides"),
+            F.try_divide(F.sum("secs").cast("double"), F.sum("kept") * 60).alias("mean_trip_minutes"),
+        )
+        .withColumn("_top", top)
+        .select(
+            "total_rides",
+            "day_groups",
+            "mean_daily_rides",
+            "mean_trip_minutes",
+            F.col("_top.start_station_name").alias("top_station"),
+            F.col("_top.rides").alias("top_station_rides"),
+        )
+    )

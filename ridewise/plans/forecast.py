@@ -24,26 +24,37 @@ def _stored(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _marked_samples(spark: SparkSession, trips: DataFrame, filled: bool = False) -> DataFrame:
+def _stored_series(spark: SparkSession, trips: DataFrame, filled: bool = False) -> DataFrame:
+    """The hourly demand series of ``trips``, stored once in the shared folder."""
     series = demand.hourly_demand(trips)
-    if filled:
-        series = demand.fill_gaps(series)
-    return _stored(spark, demand.mark_train(demand.lag_samples(series)))
+    return _stored(spark, demand.fill_gaps(series) if filled else series)
 
 
-def _target_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.station_trips(clean_rides(spark, tables_dir), target_stations(spark, tables_dir))
+def _target_series(spark: SparkSession, tables_dir: str, filled: bool = False) -> DataFrame:
+    trips = ranking.station_trips(clean_rides(spark, tables_dir), target_stations(spark, tables_dir))
+    return _stored_series(spark, trips, filled)
 
 
-def forecast_holdout(spark: SparkSession, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fit on the training rows of ``trips``' stations; score the distinct holdout.
+def _busiest_series(series: DataFrame) -> DataFrame:
+    """The series of the station with most rides (ties to the smaller name)."""
+    totals = series.groupBy(STATION).agg(F.sum("demand").alias("rides"))
+    top = totals.orderBy(F.desc("rides"), F.asc(STATION)).limit(1).select(F.col(STATION).alias("_top"))
+    return series.join(F.broadcast(top), series[STATION] == top["_top"], "left_semi")
 
-    Returns the marked samples and the scored holdout.
+
+def forecast_holdout(
+    spark: SparkSession, series: DataFrame, holdout: str = "distinct"
+) -> tuple[DataFrame, DataFrame]:
+    """Fit on the training samples of a demand series; score the holdout.
+
+    ``holdout`` is ``"distinct"`` (distinct samples equal to no training
+    row) or ``"chronological"`` (every later sample).  Returns the stored,
+    marked samples and the scored holdout.
     """
-    marked = _marked_samples(spark, trips)
+    marked = _stored(spark, demand.mark_train(demand.lag_samples(series)))
     model = forecast.fit_demand_model(demand.train_rows(marked))
-    scored = forecast.predict_demand(model, demand.holdout_distinct(marked))
-    return marked, scored
+    rest = demand.holdout_distinct(marked) if holdout == "distinct" else demand.holdout_chronological(marked)
+    return marked, forecast.predict_demand(model, rest)
 
 
 def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +63,7 @@ def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     Fails with :class:`~ridewise.operators.forecast.NoTrainingRowsError` when
     the target stations have no training rows.
     """
-    _, scored = forecast_holdout(spark, _target_trips(spark, tables_dir))
+    _, scored = forecast_holdout(spark, _target_series(spark, tables_dir))
     return scored.select(STATION, *LAG_COLUMNS, "label", "prediction")
 
 
@@ -64,11 +75,12 @@ def prediction_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_metrics(spark: SparkSession, tables_dir: str, show_preview: bool = True) -> DataFrame:
     """Holdout accuracy of the forecast for the busiest station.
 
-    Prints the first 20 label and prediction pairs, as the forecast job's
-    report, when ``show_preview`` is set.
+    The busiest station is found on the stored series of all stations, so
+    the rides are scanned once.  Prints the first 20 label and prediction
+    pairs, as the forecast job's report, when ``show_preview`` is set.
     """
-    trips = ranking.busiest_station_trips(clean_rides(spark, tables_dir), 1)
-    marked, scored = forecast_holdout(spark, trips)
+    series = _busiest_series(_stored_series(spark, clean_rides(spark, tables_dir)))
+    marked, scored = forecast_holdout(spark, series)
     if show_preview:
         forecast.prediction_preview(scored, 20).show(20, truncate=False)
     return _metrics_per_station(marked, scored).select(STATION, "n_total", "n_train", "n_test", "rmse", "r2")
@@ -91,9 +103,9 @@ def _metrics_per_station(marked: DataFrame, scored: DataFrame) -> DataFrame:
 
 def per_station_forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One pooled forest over all stations; holdout accuracy reported per station."""
-    trips = clean_rides(spark, tables_dir)
-    marked, scored = forecast_holdout(spark, trips)
-    stations = trips.select(STATION).distinct()
+    series = _stored_series(spark, clean_rides(spark, tables_dir))
+    marked, scored = forecast_holdout(spark, series)
+    stations = series.select(STATION).distinct()
     per_station = _metrics_per_station(marked, scored)
     zero = F.lit(0).cast("bigint")
     return stations.join(per_station, STATION, "left").select(
@@ -107,9 +119,7 @@ def per_station_forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFr
 
 def filled_series_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target stations' forecast from clock-hour lags with a plain time split."""
-    marked = _marked_samples(spark, _target_trips(spark, tables_dir), filled=True)
-    model = forecast.fit_demand_model(demand.train_rows(marked))
-    scored = forecast.predict_demand(model, demand.holdout_chronological(marked))
+    _, scored = forecast_holdout(spark, _target_series(spark, tables_dir, filled=True), "chronological")
     return scored.select(STATION, "hour_ts", *LAG_COLUMNS, "label", "prediction")
 
 
@@ -118,11 +128,9 @@ def next_hour_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
 
     The forest is fitted on all of the target stations' complete samples.
     """
-    series = _stored(spark, demand.hourly_demand(_target_trips(spark, tables_dir)))
-    samples = demand.lag_samples(series)
-    model = forecast.fit_demand_model(samples)
-    latest = demand.latest_lags(series)
-    scored = forecast.predict_demand(model, latest)
+    series = _target_series(spark, tables_dir)
+    model = forecast.fit_demand_model(demand.lag_samples(series))
+    scored = forecast.predict_demand(model, demand.latest_lags(series))
     return scored.select(STATION, "forecast_hour", *LAG_COLUMNS, "prediction")
 
 
@@ -131,7 +139,8 @@ def demand_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns one row describing the model and where it was saved.
     """
-    marked = _marked_samples(spark, clean_rides(spark, tables_dir))
+    series = _stored_series(spark, clean_rides(spark, tables_dir))
+    marked = _stored(spark, demand.mark_train(demand.lag_samples(series)))
     train = demand.train_rows(marked)
     model = forecast.fit_demand_model(train)
     path = run_dir(spark, "models", "demand_forest")

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridewise.operators import cleaning, durations, ranking, reports
 from ridewise.plans.tables import clean_rides, raw_trips, target_stations, with_rides
-from ridewise.sources.storage import run_dir
+from ridewise.sources.storage import run_dir, shared_dir
 
 # --- ride counts -----------------------------------------------------------
 
@@ -265,51 +264,34 @@ TRIP_REPORT_SUMMARY_SQL = with_rides(
 )
 
 
-def report_tables(trips: DataFrame) -> dict[str, DataFrame]:
-    """The six ride reports: top stations, rider types, hours, durations, hours by type, days."""
-    return {
-        "top_start_stations": ranking.top_stations(trips, 10),
-        "rides_by_rider_type": reports.rides_by_rider_type(trips),
-        "rides_by_hour": reports.rides_by_hour(trips),
-        "trip_duration_histogram": durations.duration_histogram(trips),
-        "rides_by_hour_and_type": reports.rides_by_hour_and_type(trips),
-        "rides_by_day": reports.rides_by_day(trips),
-    }
+def report_tables(trips: DataFrame, cube: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six ride reports: top stations, rider types, hours, durations, hours by type, days.
 
-
-def report_summary(trips: DataFrame, max_minutes: int = durations.DEFAULT_MAX_MINUTES) -> DataFrame:
-    """One row of headline numbers: rides, day groups, daily mean, mean minutes, top station.
-
-    Rides are first folded per start day (with their in-range seconds), so
-    one aggregate gives all day-based numbers; the busiest station joins in
-    as a scalar subquery of the bounded top-1 plan.
+    The five count reports are sums over ``cube`` (built from ``trips`` when
+    not given); the duration histogram reads the rides.
+    """
+    cube = reports.ride_cube(trips) if cube is None else cube
+    tables = reports.cube_reports(cube, 10)
+    tables["trip_duration_histogram"] = durations.duration_histogram(trips)
+    order = [
+        "top_start_stations",
+        "rides_by_rider_type",
+        "rides_by_hour",
+        "trip_duration_histogram",
+        "rides_by_hour_and_type",
+        "rides_by_day",
+    ]
+    return {name: tables[name] for name in order}
+
+
+def write_reports(tables: dict[str, DataFrame], output_dir: str) -> dict[str, str]:
+    """Write report tables as Parquet folders under ``output_dir``; returns their paths.
+
+    Each report is small (bounded by stations, hours, days or bins), so it is
+    written as a single file.
     """
-    seconds = F.unix_timestamp("end_time") - F.unix_timestamp("start_time")
-    in_range = (seconds > 0) & (seconds <= max_minutes * 60)
-    per_day = trips.groupBy("start_date").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.sum(F.when(in_range, seconds)).alias("secs"),
-        F.count_if(in_range).alias("kept"),
-    )
-    top = ranking.busiest_station(trips).select(F.struct("start_station_name", "rides").alias("top"))
-    top_value = top.scalar()
-    total = F.coalesce(F.sum("rides"), F.lit(0)).cast("bigint")
-    return per_day.agg(
-        total.alias("total_rides"),
-        F.count(F.lit(1)).alias("day_groups"),
-        F.try_divide(F.sum("rides").cast("double"), F.count(F.lit(1))).alias("mean_daily_rides"),
-        F.try_divide(F.sum("secs").cast("double"), F.sum("kept") * 60).alias("mean_trip_minutes"),
-    ).select(
-        "*",
-        top_value.getField("start_station_name").alias("top_station"),
-        top_value.getField("rides").alias("top_station_rides"),
-    )
-
-
-def write_reports(trips: DataFrame, output_dir: str) -> dict[str, str]:
-    """Write the six reports as Parquet folders under ``output_dir``; returns their paths."""
     paths = {}
-    for name, report in report_tables(trips).items():
+    for name, report in tables.items():
         path = f"{output_dir.rstrip('/')}/{name}"
         report.coalesce(1).write.mode("overwrite").parquet(path)
         paths[name] = path
@@ -317,10 +299,18 @@ def write_reports(trips: DataFrame, output_dir: str) -> dict[str, str]:
 
 
 def trip_report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the offline report job: write the six reports, return the headline numbers."""
+    """Run the offline report job: write the six reports, return the headline numbers.
+
+    The rides are folded once into a station x day x hour x rider-type
+    table, stored in the shared folder; the count reports and the headline
+    numbers are all read from it, so the rides are scanned twice in total
+    (once more for the duration histogram) instead of once per report.
+    """
     trips = clean_rides(spark, tables_dir)
-    write_reports(trips, run_dir(spark, "trip_reports"))
-    return report_summary(trips)
+    shared_dir(spark)
+    cube = reports.ride_cube(trips).checkpoint(eager=True)
+    write_reports(report_tables(trips, cube), run_dir(spark, "trip_reports"))
+    return reports.cube_summary(cube)
 
 
 # --- cleaning and quality --------------------------------------------------
