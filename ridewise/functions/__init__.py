@@ -2,6 +2,7 @@
 
 from ridewise.functions.time import (
     date_key,
+    duration_minutes,
     duration_seconds,
     epoch_seconds,
     hour_of_day,
@@ -13,6 +14,7 @@ from ridewise.functions.text import is_blank, station_normal_form
 
 __all__ = [
     "date_key",
+    "duration_minutes",
     "duration_seconds",
     "epoch_seconds",
     "hour_of_day",

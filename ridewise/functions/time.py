@@ -66,3 +66,8 @@ def duration_seconds(start: Column | str, end: Column | str) -> Column:
     10:00:00.900 is zero.
     """
     return epoch_seconds(end) - epoch_seconds(start)
+
+
+def duration_minutes(start: Column | str, end: Column | str) -> Column:
+    """Ride length in minutes (double), from whole-second ends."""
+    return duration_seconds(start, end) / 60.0

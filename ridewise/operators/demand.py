@@ -24,14 +24,17 @@ def _series_window():
     return Window.partitionBy(STATION).orderBy(F.col("hour_ts").asc_nulls_first())
 
 
-def hourly_demand(trips: DataFrame) -> DataFrame:
-    """``(start_station_name, hour_ts, demand)`` for observed hours only.
+def hourly_demand(trips: DataFrame, fill: bool = False) -> DataFrame:
+    """``(start_station_name, hour_ts, demand)`` per station and start hour.
 
-    The null hour of rides without a parsed start is a row of its own.
+    By default only observed hours have rows, and the null hour of rides
+    without a parsed start is a row of its own.  With ``fill`` every hour
+    between a station's first and last ride gets a row (see :func:`fill_gaps`).
     """
-    return trips.groupBy(STATION, hour_start("start_time").alias("hour_ts")).agg(
+    series = trips.groupBy(STATION, hour_start("start_time").alias("hour_ts")).agg(
         F.count(F.lit(1)).alias("demand")
     )
+    return fill_gaps(series) if fill else series
 
 
 def fill_gaps(series: DataFrame) -> DataFrame:
@@ -54,11 +57,6 @@ def fill_gaps(series: DataFrame) -> DataFrame:
     )
 
 
-def hourly_demand_filled(trips: DataFrame) -> DataFrame:
-    """Hourly demand with quiet hours filled in as zero (null hour left out)."""
-    return fill_gaps(hourly_demand(trips))
-
-
 def number_rows(series: DataFrame) -> DataFrame:
     """Add ``row_id``: the 1-based position in the station's series, null hour first."""
     return series.withColumn("row_id", F.row_number().over(_series_window()))
@@ -102,6 +100,26 @@ def train_rows(marked: DataFrame) -> DataFrame:
     return marked.where("is_train").drop("is_train")
 
 
+def train_split(samples: DataFrame, fraction: float = DEFAULT_TRAIN_FRACTION) -> DataFrame:
+    """The first floor(fraction * n) of each station's n samples by hour."""
+    return train_rows(mark_train(samples, fraction))
+
+
+def holdout_split(samples: DataFrame, fraction: float = DEFAULT_TRAIN_FRACTION, mode: str = "distinct") -> DataFrame:
+    """The evaluation rows left after :func:`train_split`.
+
+    ``mode='distinct'`` gives distinct (station, lags, demand) combinations
+    equal to no training row of the station, without ``hour_ts``;
+    ``mode='chronological'`` gives every later sample.
+    """
+    marked = mark_train(samples, fraction)
+    if mode == "distinct":
+        return holdout_distinct(marked)
+    if mode == "chronological":
+        return holdout_chronological(marked)
+    raise ValueError(f"mode must be 'distinct' or 'chronological', not {mode!r}")
+
+
 def holdout_chronological(marked: DataFrame) -> DataFrame:
     """Every sample after its station's training rows, equal rows kept."""
     return marked.where(~F.col("is_train")).drop("is_train")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewise.schemas import LAG_COLUMNS
@@ -69,18 +69,29 @@ def predict_demand(model: RandomForestRegressionModel, samples: DataFrame) -> Da
     return model.transform(assemble_features(samples)).drop("features")
 
 
+def _error() -> Column:
+    return F.col("label").cast("double") - F.col("prediction")
+
+
+def rmse() -> Column:
+    """Aggregate: root mean squared error of ``prediction`` against ``label``."""
+    err = _error()
+    return F.sqrt(F.avg(err * err))
+
+
+def r_squared() -> Column:
+    """Aggregate: 1 - SSE / SST about the label mean; null when labels do not vary."""
+    err = _error()
+    return F.lit(1.0) - F.try_divide(F.avg(err * err), F.var_pop(F.col("label").cast("double")))
+
+
 def regression_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_test``, ``rmse`` and ``r2`` of ``label`` against ``prediction``.
 
     rmse is null without rows; r2 = 1 - SSE / SST about the label mean, null
     when the labels do not vary.  Matches MLlib's RegressionEvaluator.
     """
-    err = F.col("label").cast("double") - F.col("prediction")
-    metrics = [
-        F.count(F.lit(1)).alias("n_test"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        (F.lit(1.0) - F.try_divide(F.avg(err * err), F.var_pop(F.col("label").cast("double")))).alias("r2"),
-    ]
+    metrics = [F.count(F.lit(1)).alias("n_test"), rmse().alias("rmse"), r_squared().alias("r2")]
     return predictions.groupBy(*by).agg(*metrics) if by else predictions.agg(*metrics)
 
 

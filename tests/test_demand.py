@@ -82,3 +82,14 @@ def test_hour_timestamp_rebuilds_the_hour(spark):
     df = spark.createDataFrame([("20250106", 8, dt.datetime(2025, 1, 6, 8, 59, 59))], "d string, h int, t timestamp_ntz")
     row = df.select(hour_timestamp("d", "h").alias("a"), hour_start("t").alias("b")).first()
     assert row.a == row.b == dt.datetime(2025, 1, 6, 8)
+
+
+def test_split_helpers_agree_with_marking(spark):
+    samples = demand.lag_samples(series(spark))
+    assert by_station(demand.train_split(samples)) == {"Gap": 2, "Flat": 8}
+    assert by_station(demand.holdout_split(samples, mode="distinct")) == {"Gap": 1}
+    assert by_station(demand.holdout_split(samples, mode="chronological")) == {"Gap": 1, "Flat": 2}
+    rows = [("A", DAY + dt.timedelta(hours=h)) for h in (0, 0, 3)]
+    trips = spark.createDataFrame(rows, "start_station_name string, start_time timestamp_ntz")
+    filled = sorted((r.hour_ts.hour, r.demand) for r in demand.hourly_demand(trips, fill=True).collect())
+    assert filled == [(0, 2), (1, 0), (2, 0), (3, 1)]

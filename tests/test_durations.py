@@ -100,3 +100,10 @@ def test_percentiles_within_rank_error(spark, data_root):
         lo = secs.index(s) + 1
         hi = n - secs[::-1].index(s)
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_duration_minutes_uses_whole_seconds(spark):
+    from ridewise.functions.time import duration_minutes
+
+    df = rides(spark, [(at(0, 900000), at(90, 100000))])
+    assert df.select(duration_minutes("start_time", "end_time")).first()[0] == 1.5
