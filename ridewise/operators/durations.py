@@ -59,6 +59,15 @@ def duration_by_rider_type(trips: DataFrame, max_minutes: int = DEFAULT_MAX_MINU
     )
 
 
+def duration_by_bike_type(trips: DataFrame, max_minutes: int = DEFAULT_MAX_MINUTES) -> DataFrame:
+    """``(rideable_type, rides, mean_minutes)`` over in-range rides."""
+    d = trips.select("rideable_type", _seconds().alias("seconds")).where(_in_range(F.col("seconds"), max_minutes))
+    return d.groupBy("rideable_type").agg(
+        F.count(F.lit(1)).alias("rides"),
+        (F.sum("seconds").cast("double") / (F.count(F.lit(1)) * 60)).alias("mean_minutes"),
+    )
+
+
 def duration_class_counts(trips: DataFrame, max_minutes: int = DEFAULT_MAX_MINUTES) -> DataFrame:
     """``(duration_class, rides)`` for all five classes, 0 when empty.
 

@@ -120,6 +120,15 @@ def station_rider_mix(trips: DataFrame, types: Sequence[str] = RIDER_TYPES) -> D
     return mixed
 
 
+def rides_by_weekday_and_hour(trips: DataFrame) -> DataFrame:
+    """``(iso_weekday, start_hour, rides)``: the weekly rhythm (1 = Monday .. 7 = Sunday).
+
+    Rides without a parsed start form the (null, null) group.
+    """
+    weekday = (F.weekday(F.col("start_time")) + 1).alias("iso_weekday")
+    return trips.groupBy(weekday, "start_hour").agg(_rides())
+
+
 def hourly_system_demand(trips: DataFrame) -> DataFrame:
     """``(hour_ts, rides)``: rides per clock hour over all stations, null hour included."""
     return trips.groupBy(hour_start("start_time").alias("hour_ts")).agg(_rides())

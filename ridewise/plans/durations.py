@@ -41,6 +41,17 @@ def duration_by_rider_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return durations.duration_by_rider_type(clean_rides(spark, tables_dir))
 
 
+DURATION_BY_BIKE_TYPE_SQL = with_rides(
+    f"""SELECT rideable_type, count(*) AS rides, sum(seconds) / count(*) / 60.0 AS mean_minutes
+FROM rides WHERE {_IN_RANGE_SQL} GROUP BY rideable_type"""
+)
+
+
+def duration_by_bike_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-range rides and mean minutes per bike type."""
+    return durations.duration_by_bike_type(clean_rides(spark, tables_dir))
+
+
 DURATION_CLASS_COUNTS_SQL = with_rides(
     """SELECT c.duration_class, count(r.cls) AS rides
 FROM (VALUES ('unknown'), ('negative'), ('zero'), ('in_range'), ('over_max')) c(duration_class)

@@ -157,6 +157,16 @@ def station_rider_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.station_rider_mix(clean_rides(spark, tables_dir))
 
 
+RIDES_BY_WEEKDAY_AND_HOUR_SQL = with_rides(
+    "SELECT CAST(isodow(start_time) AS INTEGER) AS iso_weekday, start_hour, count(*) AS rides FROM rides GROUP BY 1, 2"
+)
+
+
+def rides_by_weekday_and_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rides per ISO weekday and start hour: commuting versus leisure rhythm."""
+    return reports.rides_by_weekday_and_hour(clean_rides(spark, tables_dir))
+
+
 HOURLY_SYSTEM_DEMAND_SQL = with_rides("SELECT hour_ts, count(*) AS rides FROM rides GROUP BY hour_ts")
 
 
