@@ -6,7 +6,7 @@
 ``<job>`` is the name of a job function in ``ridewise.plans`` (for example
 ``trip_report_summary``, ``forecast_metrics``, ``live_station_totals``);
 ``--list`` prints them.  With ``--output`` the result is written there
-(replacing what is there); otherwise the first ``--show`` rows are printed.
+(an existing output is an error unless ``--mode overwrite``); otherwise the first ``--show`` rows are printed.
 """
 
 from __future__ import annotations
@@ -41,6 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
+    parser.add_argument(
+        "--mode", default="errorifexists", help="save mode for --output (default: fail if it exists)"
+    )
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -55,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"ridewise-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").format(args.format).save(args.output)
+        result.write.mode(args.mode).format(args.format).save(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -294,16 +294,17 @@ def report_tables(trips: DataFrame, cube: DataFrame | None = None) -> dict[str,
     return {name: tables[name] for name in order}
 
 
-def write_reports(tables: dict[str, DataFrame], output_dir: str) -> dict[str, str]:
+def write_reports(tables: dict[str, DataFrame], output_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write report tables as Parquet folders under ``output_dir``; returns their paths.
 
     Each report is small (bounded by stations, hours, days or bins), so it is
-    written as a single file.
+    written as a single file.  By default an existing report folder is an
+    error; pass ``mode="overwrite"`` to replace it.
     """
     paths = {}
     for name, report in tables.items():
         path = f"{output_dir.rstrip('/')}/{name}"
-        report.coalesce(1).write.mode("overwrite").parquet(path)
+        report.coalesce(1).write.mode(mode).parquet(path)
         paths[name] = path
     return paths
 

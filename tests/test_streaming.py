@@ -52,7 +52,7 @@ def test_complete_mode_counts_late_rows(spark, scratch):
     folder = write_events(f"{scratch}/in", FILES)
     result = counts.window_station_counts(stream(spark, folder), "10 seconds")
     runner.run_complete(result, f"{scratch}/out", f"{scratch}/ckpt", counts.rank_window_counts)
-    out = runner.read_output(spark, f"{scratch}/out", result.schema)
+    out = runner.read_output(spark, f"{scratch}/out")
     assert window_rows(out) == [(0, "A", 4), (0, "B", 1), (10, "B", 1), (60, "C", 2), (120, "D", 1)]
 
 
@@ -70,12 +70,12 @@ def test_restart_neither_loses_nor_recounts(spark, scratch):
     folder = write_events(f"{scratch}/in", FILES[:2])
     result = counts.station_totals(stream(spark, folder))
     runner.run_complete(result, f"{scratch}/out", f"{scratch}/ckpt")
-    first = {r.station: r.rides for r in spark.read.parquet(f"{scratch}/out").collect()}
+    first = {r.station: r.rides for r in runner.read_output(spark, f"{scratch}/out").collect()}
     assert first == {"A": 3, "B": 2, "C": 1}
     write_events(folder, FILES[2:], start_id=2)
     result = counts.station_totals(stream(spark, folder))
     runner.run_complete(result, f"{scratch}/out", f"{scratch}/ckpt")
-    second = {r.station: r.rides for r in spark.read.parquet(f"{scratch}/out").collect()}
+    second = {r.station: r.rides for r in runner.read_output(spark, f"{scratch}/out").collect()}
     assert second == {"A": 4, "B": 2, "C": 2, "D": 1}
 
 
@@ -83,7 +83,7 @@ def test_stream_equals_batch(spark, data_root, scratch):
     tables = f"{data_root}/odd"
     events = read_station_events(spark, tables, file_glob="station_events.parquet")
     runner.run_complete(counts.window_station_messages(events), f"{scratch}/out", f"{scratch}/ckpt")
-    streamed = spark.read.parquet(f"{scratch}/out")
+    streamed = runner.read_output(spark, f"{scratch}/out")
     batch = counts.window_station_messages(spark.read.schema(STATION_EVENTS_SCHEMA).parquet(f"{tables}/station_events.parquet"))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
@@ -102,7 +102,7 @@ def test_feed_totals_keep_exact_lines(spark, scratch):
     df.write.parquet(f"{scratch}/feed")
     feed = read_station_feed(spark, f"{scratch}/feed")
     runner.run_complete(counts.feed_station_totals(feed), f"{scratch}/out", f"{scratch}/ckpt")
-    got = {r.station: r.events for r in spark.read.parquet(f"{scratch}/out").collect()}
+    got = {r.station: r.events for r in runner.read_output(spark, f"{scratch}/out").collect()}
     assert got == {"Oak": 2, " Oak ": 1, "Oak\r": 1, "OAK": 1}
 
 
@@ -131,7 +131,7 @@ def test_bare_station_lines_count_by_arrival(spark, scratch):
         f.write("Oak\nElm\nOak\n")
     events = event_stream(spark, "text", {"path": folder}, station_col="value")
     runner.run_complete(counts.station_totals(events), f"{scratch}/out", f"{scratch}/ckpt")
-    got = {r.station: r.rides for r in spark.read.parquet(f"{scratch}/out").collect()}
+    got = {r.station: r.rides for r in runner.read_output(spark, f"{scratch}/out").collect()}
     assert got == {"Oak": 2, "Elm": 1}
 
 
