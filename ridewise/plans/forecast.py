@@ -144,6 +144,6 @@ def demand_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = demand.train_rows(marked)
     model = forecast.fit_demand_model(train)
     path = run_dir(spark, "models", "demand_forest")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     summary = forecast.model_summary(model, train.count(), spark)
     return summary.withColumn("model_path", F.lit(path))
