@@ -3,9 +3,10 @@
 A streaming query cannot report the rows it drops, so this replays the
 stream's rule over the recorded events as a batch job.  Events are cut into
 micro-batches by arrival time (``received_at``), one batch per ``trigger``.
-As in Structured Streaming, the watermark used by a batch is the greatest
-event time of all earlier batches minus the delay, and a row is dropped
-when the end of its window is at or before that watermark.
+As in Structured Streaming, a batch's watermark is the greatest event time
+of all earlier batches minus the delay, and a row of a windowed count is
+dropped when the end of its window is at or before the watermark of the
+batch before its own (late rows are judged one batch behind eviction).
 
 The per-batch table has one row per trigger interval of the feed (8,640 for
 a day at 10 seconds), so the running maximum over it is computed in one
@@ -29,15 +30,17 @@ def mark_late_events(
     window: str = "10 seconds",
     trigger_seconds: int = 10,
 ) -> DataFrame:
-    """Events with ``batch``, the batch's ``watermark`` and an ``is_late`` flag."""
+    """Events with ``batch``, the ``watermark`` their batch judges lateness by, and ``is_late``."""
     timed = events.where(F.col("event_time").isNotNull()).withColumn(
         "batch", F.floor(F.unix_micros("received_at") / F.lit(trigger_seconds * 1_000_000))
     )
     per_batch = timed.groupBy("batch").agg(F.max("event_time").alias("batch_max"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    # The late-row threshold of a batch is the previous batch's watermark,
+    # which saw the events of all batches before that one.
+    two_back = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -2)
     marks = per_batch.select(
         "batch",
-        (F.max("batch_max").over(earlier) - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"),
+        (F.max("batch_max").over(two_back) - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"),
     )
     # Store the small per-batch table once so the size check and the join
     # do not both recompute it from the events.

@@ -111,14 +111,16 @@ def test_late_event_replay(spark):
         return EPOCH + dt.timedelta(seconds=s)
 
     # (event second, station, arrival second)
-    rows = [(1, "A", 1), (60, "C", 61), (5, "A", 75), (65, "C", 76), (62, "B", 95)]
+    rows = [(1, "A", 1), (60, "C", 61), (62, "B", 72), (5, "A", 85), (65, "C", 86), (33, "B", 95)]
     df = spark.createDataFrame(
         [(i, at(e), s, at(r)) for i, (e, s, r) in enumerate(rows)],
         "event_id long, event_time timestamp, station string, received_at timestamp",
     )
     report = {r.station: r.late_events for r in late.late_event_report(df).collect()}
-    # The watermark after arrivals up to second 69 is 60 - 30 = 30 seconds:
-    # A's row at 5 s (window end 10 s) is dropped; C's and B's rows are not.
+    # Batches by arrival: [0,10), [60,70), [70,80), [80,90), [90,100).  The
+    # batch at 80 s judges lateness by the watermark of the batch at 70 s,
+    # 60 - 30 = 30 s: A's row at 5 s (window end 10 s) is late, C's is not.
+    # The batch at 90 s uses 62 - 30 = 32 s: B's row at 33 s is not late.
     assert report == {"A": 1}
 
 
@@ -156,3 +158,45 @@ def test_live_job_resumes_from_its_checkpoint(spark, data_root, scratch):
     resumed = live.run_live_query(spark, "live_station_totals", f"{scratch}/in", out, ckpt, file_glob="*.parquet")
     batch = counts.station_totals(events)
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_late_replay_matches_a_watermarked_stream(spark, scratch):
+    # Arrival batches made up for the test: (event second, station) per batch;
+    # batch b arrives at second 10 * b + 1, one file per trigger.
+    batches = [
+        [(1, "A"), (12, "B"), (25, "A")],
+        [(70, "C"), (3, "A"), (44, "B")],
+        [(39, "A"), (41, "C"), (95, "B")],
+        [(60, "A"), (64, "C"), (2, "B"), (130, "A")],
+        [(99, "C"), (100, "A"), (101, "B")],
+    ]
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    rows = []
+    event_id = 0
+    now = time.time() - 1000
+    for b, events in enumerate(batches):
+        arrival = EPOCH + dt.timedelta(seconds=10 * b + 1)
+        path = f"{folder}/batch-{b:03d}.json"
+        with open(path, "w") as f:
+            for seconds, station in events:
+                event_id += 1
+                t = EPOCH + dt.timedelta(seconds=seconds)
+                rows.append((event_id, t, station, arrival))
+                record = {"event_id": event_id, "event_time": t.isoformat(), "station": station, "received_at": arrival.isoformat()}
+                f.write(json.dumps(record) + "\n")
+        os.utime(path, (now + 10 * b, now + 10 * b))
+
+    result = counts.window_station_counts(stream(spark, folder), "10 seconds", watermark="30 seconds")
+    query = runner.start_append(result, f"{scratch}/out", f"{scratch}/ckpt", trigger=None)
+    query.awaitTermination()
+    dropped = sum(
+        op.get("numRowsDroppedByWatermark", 0)
+        for progress in query.recentProgress
+        for op in progress.get("stateOperators", [])
+    )
+
+    events = spark.createDataFrame(rows, STATION_EVENTS_SCHEMA)
+    replayed = late.late_event_report(events, delay_seconds=30, window="10 seconds", trigger_seconds=10)
+    assert dropped > 0
+    assert sum(r.late_events for r in replayed.collect()) == dropped
