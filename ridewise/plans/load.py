@@ -36,8 +36,10 @@ def load_trips(
       folder under the shared folder);
     * registers the raw files as an external table (the files are never
       owned or removed; a registration pointing elsewhere is replaced);
-    * writes ``trips_clean`` (Parquet) with every clean ride, and
-      ``trips_rejected`` beside it with every failing line and its reason.
+    * writes ``trips_clean`` (Parquet) with every clean ride, sorted by
+      station and start time inside each file so station filters skip row
+      groups, and ``trips_rejected`` beside it with every failing line and
+      its reason.
 
     Both writes replace all rows, so rerunning leaves one copy.
     """
@@ -48,7 +50,7 @@ def load_trips(
     names = LoadedTables(f"{database}.trips_raw", f"{database}.trips_clean", f"{database}.trips_rejected")
     _register(spark, names.raw, raw_path, raw_format)
     raw = trip_tables.read_raw_table(spark, names.raw)
-    trip_tables.write_trips(clean_trips(raw), names.clean)
+    trip_tables.write_trips(clean_trips(raw), names.clean, sort_by=("start_station_name", "start_time"))
     trip_tables.write_trips(rejected_trips(raw), names.rejected)
     return names
 

@@ -92,12 +92,25 @@ def _is_csv(spark: SparkSession, table: str) -> bool:
     return bool(rows) and rows[0]["data_type"].lower() == "csv"
 
 
-def write_trips(trips: DataFrame, table: str) -> None:
+def write_trips(
+    trips: DataFrame,
+    table: str,
+    sort_by: tuple[str, ...] = (),
+    partition_by: tuple[str, ...] = (),
+) -> None:
     """Write a Parquet table, replacing all of its rows.
 
-    Rerunning leaves one copy of the rows.
+    Rerunning leaves one copy of the rows.  ``sort_by`` sorts rows inside
+    each written file (no shuffle), so Parquet min/max statistics let later
+    filters on those columns skip row groups; ``partition_by`` writes one
+    folder per value (partition columns then come last in the table).
     """
-    trips.write.format("parquet").mode("overwrite").saveAsTable(table)
+    if sort_by:
+        trips = trips.sortWithinPartitions(*sort_by)
+    writer = trips.write.format("parquet").mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(table)
 
 
 def load_trips(spark: SparkSession, table: str) -> DataFrame:

@@ -62,7 +62,7 @@ def test_append_mode_drops_late_rows_and_holds_open_windows(spark, scratch):
     runner.run_append(result, f"{scratch}/out", f"{scratch}/ckpt")
     out = spark.read.parquet(f"{scratch}/out")
     got = window_rows(out)
-    assert (0, "A", 3) in got and (0, "B", 1) in got and (10, "B", 1) in got
+    assert (0, "A", 3) in got and (0, "B", 1) in got and (10, "B", 1) in got and (60, "C", 2) in got
     assert all(station != "D" for _, station, _ in got)
 
 
