@@ -46,7 +46,7 @@ def mean_duration(trips: DataFrame, max_minutes: int = DEFAULT_MAX_MINUTES) -> D
     d = trip_durations(trips, max_minutes)
     return d.agg(
         F.count(F.lit(1)).alias("rides"),
-        F.try_divide(F.sum("seconds").cast("double"), F.count(F.lit(1)) * 60).alias("mean_minutes"),
+        (F.try_divide(F.sum("seconds").cast("double"), F.count(F.lit(1))) / 60.0).alias("mean_minutes"),
     )
 
 
@@ -55,7 +55,7 @@ def duration_by_rider_type(trips: DataFrame, max_minutes: int = DEFAULT_MAX_MINU
     d = trip_durations(trips, max_minutes)
     return d.groupBy("member_casual").agg(
         F.count(F.lit(1)).alias("rides"),
-        (F.sum("seconds").cast("double") / (F.count(F.lit(1)) * 60)).alias("mean_minutes"),
+        (F.sum("seconds").cast("double") / F.count(F.lit(1)) / 60.0).alias("mean_minutes"),
     )
 
 
@@ -64,7 +64,7 @@ def duration_by_bike_type(trips: DataFrame, max_minutes: int = DEFAULT_MAX_MINUT
     d = trips.select("rideable_type", _seconds().alias("seconds")).where(_in_range(F.col("seconds"), max_minutes))
     return d.groupBy("rideable_type").agg(
         F.count(F.lit(1)).alias("rides"),
-        (F.sum("seconds").cast("double") / (F.count(F.lit(1)) * 60)).alias("mean_minutes"),
+        (F.sum("seconds").cast("double") / F.count(F.lit(1)) / 60.0).alias("mean_minutes"),
     )
 
 

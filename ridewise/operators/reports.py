@@ -193,7 +193,7 @@ def cube_summary(cube: DataFrame) -> DataFrame:
             F.coalesce(F.sum("rides"), F.lit(0)).cast("bigint").alias("total_rides"),
             F.count(F.lit(1)).alias("day_groups"),
             F.try_divide(F.sum("rides").cast("double"), F.count(F.lit(1))).alias("mean_daily_rides"),
-            F.try_divide(F.sum("secs").cast("double"), F.sum("kept") * 60).alias("mean_trip_minutes"),
+            (F.try_divide(F.sum("secs").cast("double"), F.sum("kept")) / 60.0).alias("mean_trip_minutes"),
         )
         .withColumn("_top", top)
         .select(
