@@ -93,3 +93,23 @@ def test_split_helpers_agree_with_marking(spark):
     trips = spark.createDataFrame(rows, "start_station_name string, start_time timestamp_ntz")
     filled = sorted((r.hour_ts.hour, r.demand) for r in demand.hourly_demand(trips, fill=True).collect())
     assert filled == [(0, 2), (1, 0), (2, 0), (3, 1)]
+
+
+def test_wall_clock_hours_ignore_the_session_time_zone(spark):
+    from ridewise.operators.cleaning import clean_trips
+
+    # Made-up rides; 02:30 on 9 March 2025 does not exist in US Central time.
+    rows = [("2025-03-09 02:30:00", "2025-03-09 03:10:00", "Oak"), ("2025-01-06 23:59:59.999", "2025-01-07 00:00:00", "Oak")]
+    raw = spark.createDataFrame(rows, "started_at string, ended_at string, start_station_name string").selectExpr(
+        "*", "cast(null as string) as rideable_type", "cast(null as string) as member_casual"
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        trips = clean_trips(raw)
+        got = sorted((r.start_date, r.start_hour) for r in trips.collect())
+        hours = sorted(r.hour_ts for r in demand.hourly_demand(trips).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [("20250106", 23), ("20250309", 2)]
+    assert hours == [dt.datetime(2025, 1, 6, 23), dt.datetime(2025, 3, 9, 2)]
