@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewise.operators import cleaning, durations, ranking, reports
@@ -298,14 +300,18 @@ def write_reports(tables: dict[str, DataFrame], output_dir: str, mode: str = "er
     """Write report tables as Parquet folders under ``output_dir``; returns their paths.
 
     Each report is small (bounded by stations, hours, days or bins), so it is
-    written as a single file.  By default an existing report folder is an
-    error; pass ``mode="overwrite"`` to replace it.
+    written as a single file.  The writes are submitted from separate threads
+    so Spark runs the small jobs side by side.  By default an existing report
+    folder is an error; pass ``mode="overwrite"`` to replace it.
     """
-    paths = {}
-    for name, report in tables.items():
-        path = f"{output_dir.rstrip('/')}/{name}"
-        report.coalesce(1).write.mode(mode).parquet(path)
-        paths[name] = path
+    paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].coalesce(1).write.mode(mode).parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        for done in [pool.submit(write, name) for name in tables]:
+            done.result()
     return paths
 
 
