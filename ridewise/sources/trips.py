@@ -125,3 +125,14 @@ def read_target_stations(spark: SparkSession, path: str) -> DataFrame:
 
 def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def write_station_list(stations: DataFrame, path: str, name_col: str = "start_station_name") -> None:
+    """Write station names as a text file, one name per line.
+
+    This is the form a bare live feed takes (see
+    ``ridewise.streaming.sources.event_stream`` with the ``text`` format).
+    The list is one row per station, so it is written as a single file; an
+    existing ``path`` is an error.
+    """
+    stations.select(F.col(name_col).alias("value")).coalesce(1).write.text(path)

@@ -3,6 +3,8 @@
 import datetime as dt
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ridewise.operators import durations
 from ridewise.plans.durations import trip_duration_percentiles
@@ -107,3 +109,19 @@ def test_duration_minutes_uses_whole_seconds(spark):
 
     df = rides(spark, [(at(0, 900000), at(90, 100000))])
     assert df.select(duration_minutes("start_time", "end_time")).first()[0] == 1.5
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.integers(min_value=-100, max_value=7300), min_size=1, max_size=60))
+def test_histogram_matches_brute_force(spark, lengths):
+    df = rides(spark, [(at(0), at(s)) for s in lengths])
+    kept = [s for s in lengths if 0 < s <= 7200]
+    got = {r.bin: r.rides for r in durations.duration_histogram(df).collect()}
+    if not kept:
+        assert got == {}
+        return
+    lo, hi = min(kept), max(kept)
+    want = dict.fromkeys(range(50), 0)
+    for s in kept:
+        want[25 if hi == lo else min(49, (s - lo) * 50 // (hi - lo))] += 1
+    assert got == want

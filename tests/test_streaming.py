@@ -200,3 +200,17 @@ def test_late_replay_matches_a_watermarked_stream(spark, scratch):
     replayed = late.late_event_report(events, delay_seconds=30, window="10 seconds", trigger_seconds=10)
     assert dropped > 0
     assert sum(r.late_events for r in replayed.collect()) == dropped
+
+
+def test_station_list_feeds_a_text_stream(spark, data_root, scratch):
+    from ridewise.operators.reports import distinct_stations
+    from ridewise.plans.tables import clean_rides
+    from ridewise.sources.trips import write_station_list
+    from ridewise.streaming.sources import event_stream
+
+    stations = distinct_stations(clean_rides(spark, f"{data_root}/sf0.001"))
+    write_station_list(stations, f"{scratch}/list")
+    events = event_stream(spark, "text", {"path": f"{scratch}/list"}, station_col="value")
+    runner.run_complete(counts.station_totals(events), f"{scratch}/out", f"{scratch}/ckpt")
+    got = {r.station: r.rides for r in runner.read_output(spark, f"{scratch}/out").collect()}
+    assert got == {r.start_station_name: 1 for r in stations.collect()}
