@@ -6,6 +6,8 @@ strings by their UTF-8 bytes, which is the same order).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,13 +44,18 @@ def busiest_station_trips(trips: DataFrame, k: int = 1) -> DataFrame:
     return trips.join(top, trips[STATION] == top["_target"], "left_semi")
 
 
-def station_trips(trips: DataFrame, stations: DataFrame, name_col: str = "station_name") -> DataFrame:
+def station_trips(
+    trips: DataFrame, stations: DataFrame | Sequence[str], name_col: str = "station_name"
+) -> DataFrame:
     """Rides whose station equals a listed name exactly; a name listed twice selects once.
 
-    A semi join against the distinct listed names.  A list of checked small
-    size is broadcast, so a station holding a large share of the rides never
-    lands in one shuffle partition; a larger list is shuffle-joined.
+    ``stations`` is a DataFrame with a ``name_col`` column or a list of
+    names.  A semi join against the distinct listed names: a list of checked
+    small size is broadcast, so a station holding a large share of the rides
+    never lands in one shuffle partition; a larger list is shuffle-joined.
     """
+    if not isinstance(stations, DataFrame):
+        stations = trips.sparkSession.createDataFrame([(n,) for n in stations], f"{name_col} string")
     names = stations.select(F.col(name_col).alias("_target")).where(F.col("_target").isNotNull()).distinct()
     names = broadcast_if_small(names)
     return trips.join(names, trips[STATION] == names["_target"], "left_semi")

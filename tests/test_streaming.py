@@ -214,3 +214,20 @@ def test_station_list_feeds_a_text_stream(spark, data_root, scratch):
     runner.run_complete(counts.station_totals(events), f"{scratch}/out", f"{scratch}/ckpt")
     got = {r.station: r.rides for r in runner.read_output(spark, f"{scratch}/out").collect()}
     assert got == {r.start_station_name: 1 for r in stations.collect()}
+
+
+def test_any_sink_can_run_a_count(spark, scratch):
+    folder = write_events(f"{scratch}/in", FILES[:1])
+    query = runner.start_stream(
+        counts.station_totals(stream(spark, folder)), sink="console", trigger=None, checkpoint_path=f"{scratch}/ckpt"
+    )
+    query.awaitTermination()
+    assert query.exception() is None and query.lastProgress["numInputRows"] == 4
+
+
+def test_station_trips_takes_a_list(spark):
+    from ridewise.operators.ranking import station_trips
+
+    trips = spark.createDataFrame([("Oak",), ("O'Neil",), ("Elm",)], "start_station_name string")
+    got = sorted(r.start_station_name for r in station_trips(trips, ["O'Neil", "Oak", "Oak"]).collect())
+    assert got == ["O'Neil", "Oak"]
