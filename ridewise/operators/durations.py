@@ -132,17 +132,13 @@ def _bin_edges(lengths: DataFrame, bins: int) -> DataFrame:
     return skeleton.select(b.cast("int").alias("bin"), lower.alias("lower"), (lower + width).alias("upper"))
 
 
-def duration_histogram(
-    trips: DataFrame, bins: int = DEFAULT_BINS, max_minutes: int = DEFAULT_MAX_MINUTES
-) -> DataFrame:
-    """``(bin, lower, upper, rides)``: equal-width bins over the observed in-range lengths.
+def histogram_from_lengths(lengths: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
+    """``(bin, lower, upper, rides)`` from a ``(seconds, rides)`` table of in-range lengths.
 
-    Bins span the least to the greatest in-range length; the last bin is
-    closed.  When every ride has the same length, the range is widened by
-    half a minute each way and all rides fall in the middle bin.  Empty bins
-    are 0; no ride in range gives no rows.
+    ``lengths`` has one row per distinct length, so it is small; store it
+    first when it is derived from rides, since both the edges and the counts
+    read it.  See :func:`duration_histogram` for the bin rules.
     """
-    lengths = _stored_lengths(_length_counts(trips, max_minutes, []))
     binned = (
         _with_range(lengths)
         .withColumn("bin", _bin_index(F.col("seconds"), F.col("lo"), F.col("hi"), bins))
@@ -157,6 +153,19 @@ def duration_histogram(
     )
 
 
+def duration_histogram(
+    trips: DataFrame, bins: int = DEFAULT_BINS, max_minutes: int = DEFAULT_MAX_MINUTES
+) -> DataFrame:
+    """``(bin, lower, upper, rides)``: equal-width bins over the observed in-range lengths.
+
+    Bins span the least to the greatest in-range length; the last bin is
+    closed.  When every ride has the same length, the range is widened by
+    half a minute each way and all rides fall in the middle bin.  Empty bins
+    are 0; no ride in range gives no rows.
+    """
+    return histogram_from_lengths(_stored_lengths(_length_counts(trips, max_minutes, [])), bins)
+
+
 def duration_histogram_by_type(
     trips: DataFrame, bins: int = DEFAULT_BINS, max_minutes: int = DEFAULT_MAX_MINUTES
 ) -> DataFrame:

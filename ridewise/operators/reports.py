@@ -151,6 +151,46 @@ def ride_cube(trips: DataFrame, max_minutes: int = 120) -> DataFrame:
     )
 
 
+CUBE_KEYS = ("start_station_name", "start_date", "start_hour", "member_casual")
+# grouping_id() of the two grouping sets of ride_cube_and_lengths: the cube
+# leaves out only the length column (bit 0); the length set leaves out the
+# four cube keys (bits 1 to 4).
+_CUBE_SET = 1
+_LENGTH_SET = 30
+
+
+def ride_cube_and_lengths(trips: DataFrame, max_minutes: int = 120) -> DataFrame:
+    """The ride cube and the in-range length counts from one scan.
+
+    One aggregate with two grouping sets: (station, day, hour, rider type)
+    and the in-range length in whole seconds.  Each ride is expanded into
+    both sets in memory and counted map-side, so the rides are read and
+    shuffled once.  Split the result with :func:`cube_part` and
+    :func:`length_part`.
+    """
+    seconds = F.unix_timestamp("end_time") - F.unix_timestamp("start_time")
+    in_range = (seconds > 0) & (seconds <= max_minutes * 60)
+    rows = trips.select(*CUBE_KEYS, seconds.alias("_seconds"), F.when(in_range, seconds).alias("length"))
+    kept = F.col("length").isNotNull()
+    return rows.groupingSets([list(CUBE_KEYS), ["length"]], *CUBE_KEYS, "length").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count_if(kept).alias("kept"),
+        F.sum(F.when(kept, F.col("_seconds"))).alias("secs"),
+        F.grouping_id().alias("_set"),
+    )
+
+
+def cube_part(combined: DataFrame) -> DataFrame:
+    """The :func:`ride_cube` rows of a :func:`ride_cube_and_lengths` result."""
+    return combined.where(F.col("_set") == _CUBE_SET).select(*CUBE_KEYS, "rides", "kept", "secs")
+
+
+def length_part(combined: DataFrame) -> DataFrame:
+    """``(seconds, rides)`` per in-range length from a :func:`ride_cube_and_lengths` result."""
+    lengths = combined.where((F.col("_set") == _LENGTH_SET) & F.col("length").isNotNull())
+    return lengths.select(F.col("length").alias("seconds"), "rides")
+
+
 def _cube_total(cube: DataFrame, *keys: str) -> DataFrame:
     return cube.groupBy(*keys).agg(F.sum("rides").alias("rides"))
 

@@ -276,15 +276,14 @@ TRIP_REPORT_SUMMARY_SQL = with_rides(
 )
 
 
-def report_tables(trips: DataFrame, cube: DataFrame | None = None) -> dict[str, DataFrame]:
+def report_tables(cube: DataFrame, lengths: DataFrame) -> dict[str, DataFrame]:
     """The six ride reports: top stations, rider types, hours, durations, hours by type, days.
 
-    The five count reports are sums over ``cube`` (built from ``trips`` when
-    not given); the duration histogram reads the rides.
+    The five count reports are sums over the ride ``cube``; the duration
+    histogram is built from the in-range ``lengths`` table.
     """
-    cube = reports.ride_cube(trips) if cube is None else cube
     tables = reports.cube_reports(cube, 10)
-    tables["trip_duration_histogram"] = durations.duration_histogram(trips)
+    tables["trip_duration_histogram"] = durations.histogram_from_lengths(lengths)
     order = [
         "top_start_stations",
         "rides_by_rider_type",
@@ -318,15 +317,16 @@ def write_reports(tables: dict[str, DataFrame], output_dir: str, mode: str = "er
 def trip_report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the offline report job: write the six reports, return the headline numbers.
 
-    The rides are folded once into a station x day x hour x rider-type
-    table, stored in the shared folder; the count reports and the headline
-    numbers are all read from it, so the rides are scanned twice in total
-    (once more for the duration histogram) instead of once per report.
+    One scan folds the rides into a station x day x hour x rider-type table
+    and a table of in-range ride lengths (two grouping sets of one
+    aggregate), stored once in the shared folder; all six reports and the
+    headline numbers are read from it instead of scanning once per report.
     """
     trips = clean_rides(spark, tables_dir)
     shared_dir(spark)
-    cube = reports.ride_cube(trips).checkpoint(eager=True)
-    write_reports(report_tables(trips, cube), run_dir(spark, "trip_reports"))
+    combined = reports.ride_cube_and_lengths(trips).checkpoint(eager=True)
+    cube, lengths = reports.cube_part(combined), reports.length_part(combined)
+    write_reports(report_tables(cube, lengths), run_dir(spark, "trip_reports"))
     return reports.cube_summary(cube)
 
 
