@@ -51,7 +51,8 @@ def test_chronological_split_loses_no_row(trips):
 def test_one_station_alone_equals_the_filtered_all_station_result(spark, trips):
     station = ranking.busiest_station(trips).first().start_station_name
     alone = demand.lag_samples(demand.hourly_demand(trips.where(trips.start_station_name == station)))
-    everything = demand.lag_samples(demand.hourly_demand(trips)).where(f"start_station_name = '{station}'")
+    everything = demand.lag_samples(demand.hourly_demand(trips))
+    everything = everything.where(everything.start_station_name == station)
     assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, everything.collect()))
 
 
