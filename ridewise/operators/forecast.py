@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewise.schemas import LAG_COLUMNS
+from ridewise.sources.storage import shared_dir
 
 STATION = "start_station_name"
 DEFAULT_TREES = 50
@@ -63,8 +64,18 @@ def fit_demand_model(
     order = [STATION, "hour_ts"] if "hour_ts" in train.columns else [STATION]
     order += [c for c in (*LAG_COLUMNS, "demand") if c in train.columns and c not in order]
     stable = train.repartition(partitions, *order).sortWithinPartitions(*order)
+    # Node ids are cached between levels and up to 512 MB of split
+    # statistics are gathered per pass: fewer passes over the samples, same
+    # forest.  Cached node ids are checkpointed into the shared folder.
+    shared_dir(train.sparkSession)
     forest = RandomForestRegressor(
-        featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed
+        featuresCol="features",
+        labelCol="label",
+        numTrees=num_trees,
+        maxDepth=max_depth,
+        seed=seed,
+        cacheNodeIds=True,
+        maxMemoryInMB=512,
     )
     return forest.fit(assemble_features(stable))
 
