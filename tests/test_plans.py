@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 from ridewise.plans import demand, reports
 from ridewise.plans.tables import clean_rides
 
@@ -38,3 +39,21 @@ def test_series_windows_are_partitioned_by_station(spark, data_root):
 def test_reports_aggregate_map_side(spark, data_root):
     plan = plan_of(reports.rides_by_rider_type(spark, f"{data_root}/sf0.001"))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_report_job_aggregate_scans_rides_once(spark, data_root):
+    from ridewise.operators import reports as report_ops
+
+    combined = report_ops.ride_cube_and_lengths(clean_rides(spark, f"{data_root}/sf0.001"))
+    plan = plan_of(combined)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+    assert "Expand" in plan
+
+
+def test_repeated_ids_are_selected_before_the_wide_grouping(spark, data_root):
+    from ridewise.operators.quality import duplicate_ride_ids
+    from ridewise.plans.tables import raw_trips
+
+    plan = plan_of(duplicate_ride_ids(raw_trips(spark, f"{data_root}/sf0.001")))
+    assert "LeftSemi" in plan
+    assert "BroadcastExchange" in plan
