@@ -72,6 +72,16 @@ def lag_features(series: DataFrame, lags: int = LAG_COUNT) -> DataFrame:
     return series.withColumns({f"lag_{k}": F.lag("demand", k).over(w) for k in range(1, lags + 1)})
 
 
+def day_ago_samples(filled: DataFrame, hours: int = 24) -> DataFrame:
+    """Gap-filled rows with ``day_ago``: the demand ``hours`` clock hours earlier.
+
+    Rows without such an hour in the station's series are left out.  Use it
+    on a gap-filled series, where one row is one clock hour.
+    """
+    with_lag = filled.withColumn("day_ago", F.lag("demand", hours).over(_series_window()))
+    return with_lag.where(F.col("day_ago").isNotNull())
+
+
 def complete_samples(lagged: DataFrame, lags: int = LAG_COUNT) -> DataFrame:
     """Rows with an hour and all lags present: the model's samples."""
     cond = F.col("hour_ts").isNotNull()

@@ -210,3 +210,33 @@ def lag1_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     holdout = demand.holdout_distinct(demand.mark_train(demand.lag_samples(_series(spark, tables_dir))))
     scored = holdout.select(F.col("demand").alias("label"), F.col("lag_1").cast("double").alias("prediction"))
     return forecast.regression_metrics(scored)
+
+
+DAY_AGO_BASELINE_METRICS_SQL = demand_sql(
+    """, day_ago AS (
+  SELECT *, lag(demand, 24) OVER (PARTITION BY start_station_name ORDER BY hour_ts) AS prev_day FROM series
+), kept AS (SELECT * FROM day_ago WHERE prev_day IS NOT NULL),
+split AS (SELECT *,
+  row_number() OVER (PARTITION BY start_station_name ORDER BY hour_ts)
+    <= floor(0.8 * count(*) OVER (PARTITION BY start_station_name)) AS in_train
+  FROM kept)
+SELECT count(*) AS n_test,
+       sqrt(avg((demand - prev_day) * (demand - prev_day))) AS rmse,
+       CASE WHEN var_pop(demand) > 0
+            THEN 1 - avg((demand - prev_day) * (demand - prev_day)) / var_pop(demand) END AS r2
+FROM split WHERE NOT in_train""",
+    filled=True,
+)
+
+
+def day_ago_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of 'this hour equals the same hour yesterday' on every station's later hours.
+
+    The seasonal counterpart of the last-hour baseline: on the gap-filled
+    series, each hour is predicted by the demand 24 clock hours earlier, and
+    the last 20 percent of each station's predictable hours are scored.
+    """
+    filled = demand.fill_gaps(_series(spark, tables_dir))
+    later = demand.holdout_chronological(demand.mark_train(demand.day_ago_samples(filled)))
+    scored = later.select(F.col("demand").alias("label"), F.col("day_ago").cast("double").alias("prediction"))
+    return forecast.regression_metrics(scored)

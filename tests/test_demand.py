@@ -113,3 +113,11 @@ def test_wall_clock_hours_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [("20250106", 23), ("20250309", 2)]
     assert hours == [dt.datetime(2025, 1, 6, 23), dt.datetime(2025, 3, 9, 2)]
+
+
+def test_day_ago_samples_use_clock_hours(spark):
+    rows = [("A", DAY + dt.timedelta(hours=h), h + 1) for h in (0, 1, 5, 24, 25, 30)]
+    series = spark.createDataFrame(rows, "start_station_name string, hour_ts timestamp_ntz, demand bigint")
+    got = sorted((r.hour_ts.hour, r.demand, r.day_ago) for r in demand.day_ago_samples(demand.fill_gaps(series)).collect())
+    # 31 filled hours (0..30); hours 24..30 have a value a day earlier.
+    assert got == [(0, 25, 1), (1, 26, 2), (2, 0, 0), (3, 0, 0), (4, 0, 0), (5, 0, 6), (6, 31, 0)]
