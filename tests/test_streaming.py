@@ -231,3 +231,20 @@ def test_station_trips_takes_a_list(spark):
     trips = spark.createDataFrame([("Oak",), ("O'Neil",), ("Elm",)], "start_station_name string")
     got = sorted(r.start_station_name for r in station_trips(trips, ["O'Neil", "Oak", "Oak"]).collect())
     assert got == ["O'Neil", "Oak"]
+
+
+def test_feed_job_resumes_without_recounting(spark, scratch):
+    from ridewise.plans import live
+
+    # Feed lines made up for the test, delivered in two files.
+    os.makedirs(f"{scratch}/feed")
+    first = spark.createDataFrame([("Oak",), ("Elm",), ("",)], "value string")
+    second = spark.createDataFrame([("Oak",), ("Oak\r",)], "value string")
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for tag, df in (("a", first), ("b", second)):
+        df.write.parquet(f"{scratch}/stage-{tag}")
+        for name in os.listdir(f"{scratch}/stage-{tag}"):
+            if name.endswith(".parquet"):
+                os.link(f"{scratch}/stage-{tag}/{name}", f"{scratch}/feed/{tag}-{name}")
+        result = live.run_live_query(spark, "feed_station_totals", f"{scratch}/feed", out, ckpt, file_glob="*.parquet")
+    assert {r.station: r.events for r in result.collect()} == {"Oak": 2, "Elm": 1, "Oak\r": 1}
