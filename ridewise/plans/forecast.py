@@ -1,9 +1,10 @@
 """Next-hour demand forecasts with a regression forest.
 
-The lag samples of a forecast are checkpointed once into the shared folder:
-fitting runs many passes over the training rows and scoring reads the
-holdout, and all of them then start from the stored samples instead of
-re-reading and re-aggregating the rides.
+The hourly series and the marked lag samples of a forecast are checkpointed
+into the shared folder: the busiest station, the station list, fitting (many
+passes over the training rows) and scoring all start from the stored tables,
+which hold one row per station and hour, instead of re-reading and
+re-aggregating the rides.
 """
 
 from __future__ import annotations
@@ -51,6 +52,8 @@ def forecast_holdout(
     row) or ``"chronological"`` (every later sample).  Returns the stored,
     marked samples and the scored holdout.
     """
+    if holdout not in ("distinct", "chronological"):
+        raise ValueError(f"holdout must be 'distinct' or 'chronological', not {holdout!r}")
     marked = _stored(spark, demand.mark_train(demand.lag_samples(series)))
     model = forecast.fit_demand_model(demand.train_rows(marked))
     rest = demand.holdout_distinct(marked) if holdout == "distinct" else demand.holdout_chronological(marked)
