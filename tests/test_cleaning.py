@@ -128,3 +128,13 @@ def test_null_profile_counts_empty_text_as_present(spark):
     assert tuple(profile) == (2, 1, 1, 1, 1)
     assert cleaning.unparsable_time_rides(raw).count() == 2
     assert raw.where(F.col("ended_at") == "").count() == 1
+
+
+def test_load_job_follows_a_new_raw_folder(spark, data_root):
+    from ridewise.plans.load import clean_trip_load, rejected_trip_rows
+
+    for folder in ("sf0.001", "odd", "sf0.001"):
+        tables = f"{data_root}/{folder}"
+        clean = clean_trip_load(spark, tables).count()
+        rejected = rejected_trip_rows(spark, tables).count()
+        assert clean + rejected == spark.read.parquet(f"{tables}/trips_raw.parquet").count()
