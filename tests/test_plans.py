@@ -57,3 +57,14 @@ def test_repeated_ids_are_selected_before_the_wide_grouping(spark, data_root):
     plan = plan_of(duplicate_ride_ids(raw_trips(spark, f"{data_root}/sf0.001")))
     assert "LeftSemi" in plan
     assert "BroadcastExchange" in plan
+
+
+def test_gap_filling_does_not_shuffle_the_hour_grid(spark, data_root):
+    from ridewise.operators import demand as demand_ops
+
+    filled = demand_ops.lag_features(demand_ops.fill_gaps(demand_ops.hourly_demand(clean_rides(spark, f"{data_root}/sf0.001"))))
+    plan = plan_of(filled)
+    assert "Union" in plan and "Join" not in plan
+    tree = plan.split("\n\n")[0]
+    above_union = tree.split("Union")[0]
+    assert "Exchange" not in above_union
