@@ -107,3 +107,19 @@ def test_feed_windows_sum_to_feed_totals(spark, tables):
     for r in windows:
         summed[r.station] += r.rides
     assert dict(summed) == totals
+
+
+def test_watermarked_counts_emit_the_finished_windows(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from ridewise.schemas import STATION_EVENTS_SCHEMA
+    from ridewise.streaming import counts
+
+    tables = f"{data_root}/odd"
+    emitted = {(r.window_start, r.station): r.rides for r in live.live_station_window_counts_watermarked(spark, tables).collect()}
+    events = spark.read.schema(STATION_EVENTS_SCHEMA).parquet(f"{tables}/station_events.parquet")
+    # One file is one micro-batch: nothing arrives late, and after it the
+    # watermark stands at the greatest event time minus 30 seconds.
+    mark = events.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=30)
+    batch = counts.window_station_counts(events).where(F.col("window_end") <= F.lit(mark))
+    assert emitted == {(r.window_start, r.station): r.rides for r in batch.collect()}
