@@ -102,37 +102,26 @@ def _gathered(cut):
     return gather
 
 
-def suffix_order(octets: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix array of strings laid end to end, and each suffix's common prefix with the one before.
+def suffix_order(octets: np.ndarray, ends: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted suffixes of strings laid end to end, and each one's common prefix with the one before.
 
-    ``ends`` has the end of the string at every position; no prefix crosses it.
-    Ranks of prefixes are doubled in length until they cover the longest string.
+    ``ends`` has the end of the string at every position; no suffix crosses it.
+    Suffixes shorter than ``min_length`` hold no repeat and are left out.  Bytes of
+    UTF-8 are below 255, so they are raised by one and zero marks a string's end.
     """
-    n = octets.size
-    place = np.arange(n)
-    longest = int((ends - place).max()) if n else 0
-    ranks, widths = [octets.astype(np.int64) + 1], [1]
-    while widths[-1] < longest:
-        width, rank = widths[-1], ranks[-1]
-        after = np.zeros(n, np.int64)
-        inside = place + width < ends
-        after[inside] = rank[place[inside] + width]
-        pair = rank * (int(rank.max()) + 1) + after
-        ranks.append(np.unique(pair, return_inverse=True)[1] + 1)
-        widths.append(2 * width)
-    order = np.argsort(ranks[-1], kind="stable")
-    a, b = order[:-1].copy(), order[1:].copy()
-    common = np.zeros(max(0, n - 1), np.int64)
-    end_a, end_b = ends[a] if n else a, ends[b] if n else b
-    for rank, width in zip(reversed(ranks), reversed(widths)):
-        fits = (a + width <= end_a) & (b + width <= end_b)
-        same = np.zeros(a.size, bool)
-        same[fits] = rank[a[fits]] == rank[b[fits]]
-        step = same * width
-        common += step
-        a += step
-        b += step
-    return order, np.r_[0, common]
+    places = np.flatnonzero(ends - np.arange(octets.size) >= min_length)
+    if not places.size:
+        return places, places
+    left = ends[places] - places
+    width = int(left.max())
+    padded = np.r_[octets + np.uint8(1), np.zeros(width, np.uint8)]
+    suffixes = np.lib.stride_tricks.sliding_window_view(padded, width)[places]
+    suffixes[np.arange(width) >= left[:, None]] = 0
+    order = np.argsort(suffixes.view(f"S{width}").ravel(), kind="stable")
+    ordered = suffixes[order]
+    differ = (ordered[1:] != ordered[:-1]) | (ordered[1:] == 0)
+    common = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+    return places[order], np.r_[0, common]
 
 
 def maximal_repeats(octets: np.ndarray, ends: np.ndarray, starts: np.ndarray, min_length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -143,7 +132,7 @@ def maximal_repeats(octets: np.ndarray, ends: np.ndarray, starts: np.ndarray, mi
     maximal if its occurrences have different bytes before them, or one begins its
     string.  ``starts`` has the start of the string at every position.
     """
-    order, common = suffix_order(octets, ends)
+    order, common = suffix_order(octets, ends, min_length)
     before = np.where(order > starts[order], octets[order - 1].astype(np.int64), -1 - order)
     deep = np.flatnonzero(common >= min_length)
     if not deep.size:
@@ -188,23 +177,22 @@ def _repeats_in_files(rows: pd.DataFrame, min_length: int) -> Iterator[pd.DataFr
         owner = np.repeat(np.arange(group.size), sizes[group])
         begins = ends - sizes[group]
         octets = np.frombuffer(b"".join(rows["content"].iloc[group]), np.uint8)
-        spans = [
-            np.column_stack([places, places + length])
-            for length, places in maximal_repeats(octets, ends[owner], begins[owner], min_length)
-        ]
-        if spans:
-            found = np.concatenate(spans)
-            whose = owner[found[:, 0]]
-            where = rows.iloc[group[whose]]
-            shift = where["offset"].to_numpy() - begins[whose]
-            yield pd.DataFrame(
-                {
-                    "key": where["key"].to_numpy(),
-                    "segment": where["segment"].to_numpy(),
-                    "low": found[:, 0] + shift,
-                    "high": found[:, 1] + shift,
-                }
-            ).drop_duplicates()
+        low, high = np.full(group.size, octets.size), np.zeros(group.size, np.int64)
+        for length, places in maximal_repeats(octets, ends[owner], begins[owner], min_length):
+            np.minimum.at(low, owner[places], places)
+            np.maximum.at(high, owner[places], places + length)
+        # Repeats in a segment overlap, as it is shorter than two of them: one span covers all.
+        found = np.flatnonzero(high)
+        where = rows.iloc[group[found]]
+        shift = where["offset"].to_numpy() - begins[found]
+        yield pd.DataFrame(
+            {
+                "key": where["key"].to_numpy(),
+                "segment": where["segment"].to_numpy(),
+                "low": low[found] + shift,
+                "high": high[found] + shift,
+            }
+        )
 
 
 def segment_contents(docs: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:
