@@ -65,13 +65,11 @@ def assign_slots(sizes: DataFrame, shards: int, current: DataFrame | None = None
         )
         version = F.lit(current.agg(F.max("version")).first()[0] + 1)
     slots = placed.agg(F.sort_array(F.collect_list(F.struct("bytes", "virtual_slot", "shard")), asc=False).alias("slots"))
-    loads = F.array(
-        *(
-            F.aggregate(
-                F.filter("slots", lambda x, s=s: x["shard"] == s), F.lit(0).cast("long"), lambda total, x: total + x["bytes"]
-            )
-            for s in range(shards)
-        )
+    loads = F.transform(
+        F.sequence(F.lit(0), F.lit(shards - 1)),
+        lambda shard: F.aggregate(
+            F.filter("slots", lambda x: x["shard"] == shard), F.lit(0).cast("long"), lambda total, x: total + x["bytes"]
+        ),
     )
     nothing = F.expr("cast(array() as array<struct<bytes:bigint,virtual_slot:int,shard:int>>)")
     folded = slots.select(
