@@ -17,9 +17,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ridewise.plans import demand, durations, forecast, live, load, quality, reports
+from ridewise.plans import demand, durations, flows, forecast, live, load, quality, reports
+from ridewise.plans.tables import CLEAN_TABLE
 
-JOB_MODULES = (reports, durations, quality, demand, forecast, load, live)
+JOB_MODULES = (reports, durations, flows, quality, demand, forecast, load, live)
 
 
 def jobs() -> dict[str, object]:
@@ -44,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument(
         "--mode", default="errorifexists", help="save mode for --output (default: fail if it exists)"
     )
+    parser.add_argument("--clean-table", help="start from this stored clean table, not from the raw export")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -56,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; see --list")
     spark = SparkSession.builder.appName(f"ridewise-{args.job}").getOrCreate()
+    if args.clean_table:
+        spark.conf.set(CLEAN_TABLE, args.clean_table)
     result = registry[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode(args.mode).format(args.format).save(args.output)

@@ -7,7 +7,6 @@ from ridewise.functions.time import (
     epoch_seconds,
     hour_of_day,
     hour_start,
-    hour_timestamp,
     parse_time,
 )
 from ridewise.functions.text import is_blank, station_normal_form
@@ -19,7 +18,6 @@ __all__ = [
     "epoch_seconds",
     "hour_of_day",
     "hour_start",
-    "hour_timestamp",
     "is_blank",
     "parse_time",
     "station_normal_form",

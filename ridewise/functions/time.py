@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Accepted text forms of a ride time: 'yyyy-MM-dd HH:mm:ss' with an optional
 # '.SSS' millisecond part.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
+TIME_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,12 +48,6 @@ def hour_start(ts: Column | str) -> Column:
     )
 
 
-def hour_timestamp(day_key: Column | str, hour: Column | str) -> Column:
-    """Start of the hour given a 'yyyyMMdd' day text and an hour number."""
-    text = F.concat(_col(day_key), F.lpad(_col(hour).cast("string"), 2, "0"))
-    return F.to_timestamp_ntz(text, F.lit("yyyyMMddHH"))
-
-
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds of a wall-clock timestamp since 1970-01-01 00:00:00."""
     return F.unix_timestamp(_col(ts))

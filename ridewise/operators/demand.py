@@ -40,28 +40,16 @@ def hourly_demand(trips: DataFrame, fill: bool = False) -> DataFrame:
 def fill_gaps(series: DataFrame) -> DataFrame:
     """Add a zero-demand row for every quiet hour between a station's first and last.
 
-    The null hour is dropped.  The observed hours (one row per station and
-    hour, so no station is heavy) are partitioned by station once; each
-    station's hour grid is generated inside its partition with ``sequence``
-    and merged with the observed hours by a union and an aggregate on
-    (station, hour).  Neither the grid nor the filled series is shuffled, and
-    a lag window over the result reuses the same partitioning.
+    The null hour is dropped.  Each observed hour is repeated up to the next one
+    of its station, with no demand after the first, so the series is read once and
+    a lag window over the result reuses its partitioning.
     """
-    observed = series.where(F.col("hour_ts").isNotNull()).select(STATION, "hour_ts", "demand").repartition(STATION)
-    grid = (
-        observed.groupBy(STATION)
-        .agg(F.min("hour_ts").alias("first_hour"), F.max("hour_ts").alias("last_hour"))
-        .select(
-            STATION,
-            F.explode(F.sequence("first_hour", "last_hour", F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"),
-            F.lit(0).cast("bigint").alias("demand"),
-        )
-    )
-    return (
-        grid.unionByName(observed)
-        .groupBy(STATION, "hour_ts")
-        .agg(F.sum("demand").cast("bigint").alias("demand"))
-    )
+    hour = F.expr("INTERVAL 1 HOUR")
+    observed = series.where(F.col("hour_ts").isNotNull()).withColumn("_next", F.lead("hour_ts").over(_series_window()))
+    until = F.coalesce(F.col("_next") - hour, F.col("hour_ts"))
+    return observed.select(
+        STATION, F.posexplode(F.sequence("hour_ts", until, hour)).alias("_quiet", "hour_ts"), F.col("demand").alias("_demand")
+    ).select(STATION, "hour_ts", F.when(F.col("_quiet") == 0, F.col("_demand")).otherwise(F.lit(0)).cast("bigint").alias("demand"))
 
 
 def number_rows(series: DataFrame) -> DataFrame:

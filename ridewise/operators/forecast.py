@@ -22,6 +22,8 @@ STATION = "start_station_name"
 DEFAULT_TREES = 50
 DEFAULT_DEPTH = 10
 DEFAULT_SEED = 42
+# One row per station and hour: a few hundred MB for years of a large city.
+DEFAULT_PARTITIONS = 32
 
 
 class NoTrainingRowsError(ValueError):
@@ -47,18 +49,15 @@ def fit_demand_model(
     num_trees: int = DEFAULT_TREES,
     max_depth: int = DEFAULT_DEPTH,
     seed: int = DEFAULT_SEED,
-    partitions: int | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> RandomForestRegressionModel:
     """Fit a regression forest of lags predicting demand.
 
-    The training rows are hash-partitioned into ``partitions`` parts
-    (default: the session's ``spark.sql.shuffle.partitions``) and sorted
-    within them, so the same input, seed and partition count give the same
-    forest.  Raises :class:`NoTrainingRowsError` when ``train`` is empty.
+    The training rows are hash-partitioned into ``partitions`` parts and
+    sorted within them, whatever the session's shuffle settings, so the same
+    input and seed give the same forest on any cluster.  Raises
+    :class:`NoTrainingRowsError` when ``train`` is empty.
     """
-    if partitions is None:
-        setting = train.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-        partitions = int(setting) if setting.isdigit() else train.sparkSession.sparkContext.defaultParallelism
     if train.isEmpty():
         raise NoTrainingRowsError("no training rows: no station in scope has enough complete lag samples")
     order = [STATION, "hour_ts"] if "hour_ts" in train.columns else [STATION]

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewise.functions.text import station_normal_form
-from ridewise.operators.joins import broadcast_if_small
 from ridewise.schemas import RAW_TRIP_COLUMNS
-from ridewise.sources.storage import shared_dir
 
 STATION = "start_station_name"
 
@@ -16,24 +14,16 @@ STATION = "start_station_name"
 def duplicate_ride_ids(raw: DataFrame) -> DataFrame:
     """``(ride_id, lines, distinct_lines)`` for ride ids on two or more raw lines.
 
-    Two passes keep the wide shuffle small.  First the ride ids are counted
-    (one column, aggregated map-side) and the repeated ones stored; only the
-    lines of those ids, a small share of the export, are then grouped by
-    their full contents (grouping treats nulls as equal) and counted per id.
-    A repeated-id list of checked small size is broadcast to select them.
+    Lines are told apart by a SHA-256 of all thirteen values, nulls marked, so one
+    scan and two narrow aggregates do: equal lines fold inside the map tasks, then
+    the different ones of an id are counted.
     """
-    repeated = (
-        raw.groupBy("ride_id")
-        .agg(F.count(F.lit(1)).alias("lines"))
+    line = F.to_json(F.struct(*RAW_TRIP_COLUMNS), {"ignoreNullFields": "false"})
+    contents = raw.groupBy("ride_id", F.sha2(line, 256).alias("_line")).agg(F.count(F.lit(1)).alias("copies"))
+    return (
+        contents.groupBy("ride_id")
+        .agg(F.sum("copies").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"))
         .where(F.col("lines") >= 2)
-        .select(F.col("ride_id").alias("_repeated_id"))
-    )
-    shared_dir(raw.sparkSession)
-    repeated = broadcast_if_small(repeated.checkpoint(eager=True))
-    lines = raw.join(repeated, raw["ride_id"] == repeated["_repeated_id"], "left_semi")
-    contents = lines.groupBy(*RAW_TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return contents.groupBy("ride_id").agg(
-        F.sum("copies").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")
     )
 
 

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridewise.operators.joins import broadcast_if_small
 
 STATION = "start_station_name"
 
@@ -50,14 +49,12 @@ def station_trips(
     """Rides whose station equals a listed name exactly; a name listed twice selects once.
 
     ``stations`` is a DataFrame with a ``name_col`` column or a list of
-    names.  A semi join against the distinct listed names: a list of checked
-    small size is broadcast, so a station holding a large share of the rides
-    never lands in one shuffle partition; a larger list is shuffle-joined.
+    names.  A list becomes a filter that reaches the scan; a table is semi-joined,
+    in the way that its size suggests to Spark.
     """
     if not isinstance(stations, DataFrame):
-        stations = trips.sparkSession.createDataFrame([(n,) for n in stations], f"{name_col} string")
+        return trips.where(F.col(STATION).isin([n for n in stations if n is not None]))
     names = stations.select(F.col(name_col).alias("_target")).where(F.col("_target").isNotNull()).distinct()
-    names = broadcast_if_small(names)
     return trips.join(names, trips[STATION] == names["_target"], "left_semi")
 
 

@@ -134,108 +134,79 @@ def hourly_system_demand(trips: DataFrame) -> DataFrame:
     return trips.groupBy(hour_start("start_time").alias("hour_ts")).agg(_rides())
 
 
-def ride_cube(trips: DataFrame, max_minutes: int = 120) -> DataFrame:
-    """Rides folded to one row per (station, day, hour, rider type).
-
-    Each row keeps its ride count and the count and total seconds of its
-    in-range rides (over 0 and at most ``max_minutes``).  Every ride-count
-    report and the headline numbers are sums over this table, which grows
-    with stations x days x hours instead of with rides.
-    """
-    seconds = F.unix_timestamp("end_time") - F.unix_timestamp("start_time")
-    in_range = (seconds > 0) & (seconds <= max_minutes * 60)
-    return trips.groupBy("start_station_name", "start_date", "start_hour", "member_casual").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.count_if(in_range).alias("kept"),
-        F.sum(F.when(in_range, seconds)).alias("secs"),
-    )
-
-
-CUBE_KEYS = ("start_station_name", "start_date", "start_hour", "member_casual")
-# grouping_id() of the two grouping sets of ride_cube_and_lengths: the cube
-# leaves out only the length column (bit 0); the length set leaves out the
-# four cube keys (bits 1 to 4).
-_CUBE_SET = 1
-_LENGTH_SET = 30
-
-
-def ride_cube_and_lengths(trips: DataFrame, max_minutes: int = 120) -> DataFrame:
-    """The ride cube and the in-range length counts from one scan.
-
-    One aggregate with two grouping sets: (station, day, hour, rider type)
-    and the in-range length in whole seconds.  Each ride is expanded into
-    both sets in memory and counted map-side, so the rides are read and
-    shuffled once.  Split the result with :func:`cube_part` and
-    :func:`length_part`.
+# What each grouping set of ``report_counts`` counts rides by.
+REPORT_SETS = {
+    "station": ("start_station_name",),
+    "hour_and_type": ("start_hour", "member_casual"),
+    "day": ("start_date",),
+    "length": ("length",),
+}
+_REPORT_KEYS = tuple(key for keys in REPORT_SETS.values() for key in keys)
+
+
+def report_counts(trips: DataFrame, max_minutes: int = 120) -> DataFrame:
+    """Rides by station, by hour and rider type, by day, and by in-range length.
+
+    One scan and one aggregate with four grouping sets.  Each set has few groups,
+    so a task folds its rides to a small table before the shuffle.  The length is
+    in whole seconds, null for rides out of range (over 0 and at most
+    ``max_minutes`` are in).  Split the result with :func:`report_part`.
     """
     seconds = F.unix_timestamp("end_time") - F.unix_timestamp("start_time")
-    in_range = (seconds > 0) & (seconds <= max_minutes * 60)
-    rows = trips.select(*CUBE_KEYS, seconds.alias("_seconds"), F.when(in_range, seconds).alias("length"))
-    kept = F.col("length").isNotNull()
-    return rows.groupingSets([list(CUBE_KEYS), ["length"]], *CUBE_KEYS, "length").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.count_if(kept).alias("kept"),
-        F.sum(F.when(kept, F.col("_seconds"))).alias("secs"),
-        F.grouping_id().alias("_set"),
+    length = F.when((seconds > 0) & (seconds <= max_minutes * 60), seconds)
+    rows = trips.withColumn("length", length).select(*_REPORT_KEYS)
+    return rows.groupingSets([list(keys) for keys in REPORT_SETS.values()], *_REPORT_KEYS).agg(
+        _rides(), F.grouping_id().alias("_set")
     )
 
 
-def cube_part(combined: DataFrame) -> DataFrame:
-    """The :func:`ride_cube` rows of a :func:`ride_cube_and_lengths` result."""
-    return combined.where(F.col("_set") == _CUBE_SET).select(*CUBE_KEYS, "rides", "kept", "secs")
+def report_part(counts: DataFrame, name: str) -> DataFrame:
+    """One of the ``REPORT_SETS`` of a :func:`report_counts` result, with ``rides``."""
+    keys = REPORT_SETS[name]
+    left_out = sum(1 << i for i, key in enumerate(reversed(_REPORT_KEYS)) if key not in keys)
+    return counts.where(F.col("_set") == left_out).select(*keys, "rides")
 
 
-def length_part(combined: DataFrame) -> DataFrame:
-    """``(seconds, rides)`` per in-range length from a :func:`ride_cube_and_lengths` result."""
-    lengths = combined.where((F.col("_set") == _LENGTH_SET) & F.col("length").isNotNull())
-    return lengths.select(F.col("length").alias("seconds"), "rides")
+def _totals(part: DataFrame, key: str) -> DataFrame:
+    return part.groupBy(key).agg(F.sum("rides").alias("rides"))
 
 
-def _cube_total(cube: DataFrame, *keys: str) -> DataFrame:
-    return cube.groupBy(*keys).agg(F.sum("rides").alias("rides"))
+def _busiest(counts: DataFrame, k: int) -> DataFrame:
+    station = F.col("start_station_name")
+    return report_part(counts, "station").where(station.isNotNull()).orderBy(F.desc("rides"), station.asc()).limit(k)
 
 
-def cube_reports(cube: DataFrame, k: int = 10) -> dict[str, DataFrame]:
-    """The ride-count reports of the report job, as sums over a :func:`ride_cube`."""
-    station = F.col("start_station_name")
+def count_reports(counts: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The ride-count reports of the report job, from :func:`report_counts`."""
+    hourly = report_part(counts, "hour_and_type")
+    first_null = lambda key: F.col(key).asc_nulls_first()
     return {
-        "top_start_stations": _cube_total(cube.where(station.isNotNull()), "start_station_name")
-        .orderBy(F.desc("rides"), station.asc())
-        .limit(k),
-        "rides_by_rider_type": _cube_total(cube, "member_casual"),
-        "rides_by_hour": _cube_total(cube, "start_hour").orderBy(F.col("start_hour").asc_nulls_first()),
-        "rides_by_hour_and_type": _cube_total(cube, "start_hour", "member_casual").orderBy(
-            F.col("start_hour").asc_nulls_first(), F.col("member_casual").asc_nulls_first()
-        ),
-        "rides_by_day": _cube_total(cube, "start_date").orderBy(F.col("start_date").asc_nulls_first()),
+        "top_start_stations": _busiest(counts, k),
+        "rides_by_rider_type": _totals(hourly, "member_casual"),
+        "rides_by_hour": _totals(hourly, "start_hour").orderBy(first_null("start_hour")),
+        "rides_by_hour_and_type": hourly.orderBy(first_null("start_hour"), first_null("member_casual")),
+        "rides_by_day": report_part(counts, "day").orderBy(first_null("start_date")),
     }
 
 
-def cube_summary(cube: DataFrame) -> DataFrame:
+def count_summary(counts: DataFrame) -> DataFrame:
     """One row: total rides, day groups, daily mean, mean in-range minutes, busiest station.
 
-    The busiest station (most rides, ties to the smaller name) enters as a
-    scalar subquery over the bounded top-1 plan.
+    The busiest station (most rides, ties to the smaller name) and the mean length
+    enter as scalar subqueries over their small tables.
     """
-    station = F.col("start_station_name")
-    top = (
-        _cube_total(cube.where(station.isNotNull()), "start_station_name")
-        .orderBy(F.desc("rides"), station.asc())
-        .limit(1)
-        .select(F.struct("start_station_name", "rides").alias("top"))
-        .scalar()
-    )
-    per_day = cube.groupBy("start_date").agg(
-        F.sum("rides").alias("rides"), F.sum("secs").alias("secs"), F.sum("kept").alias("kept")
-    )
+    top = _busiest(counts, 1).select(F.struct("start_station_name", "rides").alias("top")).scalar()
+    lengths = report_part(counts, "length").where(F.col("length").isNotNull())
+    seconds = F.sum(F.col("length") * F.col("rides")).cast("double")
+    minutes = lengths.agg((F.try_divide(seconds, F.sum("rides")) / 60.0).alias("minutes")).scalar()
     return (
-        per_day.agg(
+        report_part(counts, "day")
+        .agg(
             F.coalesce(F.sum("rides"), F.lit(0)).cast("bigint").alias("total_rides"),
             F.count(F.lit(1)).alias("day_groups"),
             F.try_divide(F.sum("rides").cast("double"), F.count(F.lit(1))).alias("mean_daily_rides"),
-            (F.try_divide(F.sum("secs").cast("double"), F.sum("kept")) / 60.0).alias("mean_trip_minutes"),
         )
-        .withColumn("_top", top)
+        .withColumns({"mean_trip_minutes": minutes, "_top": top})
         .select(
             "total_rides",
             "day_groups",

@@ -18,6 +18,7 @@ from ridewise.schemas import LAG_COLUMNS
 from ridewise.sources.storage import run_dir, shared_dir
 
 STATION = "start_station_name"
+METRICS_SCHEMA = f"{STATION} string, n_total bigint, n_train bigint, n_test bigint, rmse double, r2 double"
 
 
 def _stored(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -120,6 +121,30 @@ def per_station_forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def chosen_station_forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout accuracy for each listed target station, from a forest of its own.
+
+    A listed station without rides has counts of 0.  The stations are named by the
+    user, so there are few; their samples are stored once for all forests.
+    """
+    names = [r[0] for r in target_stations(spark, tables_dir).dropna().distinct().orderBy("station_name").collect()]
+    marked = _stored(spark, demand.mark_train(demand.lag_samples(_target_series(spark, tables_dir))))
+    result = spark.createDataFrame([], METRICS_SCHEMA)
+    for name in names:
+        own = marked.where(F.col(STATION) == name)
+        rest = demand.holdout_distinct(own)
+        try:
+            scored = forecast.predict_demand(forecast.fit_demand_model(demand.train_rows(own)), rest)
+        except forecast.NoTrainingRowsError:
+            scored = rest.select(STATION, F.col("demand").alias("label"), F.lit(None).cast("double").alias("prediction"))
+        result = result.unionByName(_metrics_per_station(own, scored))
+    chosen = spark.createDataFrame([(n,) for n in names], "name string")
+    zero = F.lit(0).cast("bigint")
+    return chosen.join(result, F.col("name") == F.col(STATION), "left").select(
+        F.col("name").alias(STATION), *(F.coalesce(c, zero).alias(c) for c in ("n_total", "n_train", "n_test")), "rmse", "r2"
+    )
+
+
 def filled_series_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target stations' forecast from clock-hour lags with a plain time split."""
     _, scored = forecast_holdout(spark, _target_series(spark, tables_dir, filled=True), "chronological")

@@ -29,51 +29,46 @@ def load_trips(
     raw_format: str = "csv",
     database: str = DEFAULT_DATABASE,
     database_location: str | None = None,
+    write: tuple[str, ...] = ("clean", "rejected"),
 ) -> LoadedTables:
     """Register the raw files, then write the clean and the rejected tables.
 
     * creates the database if absent (at ``database_location``, or a new
       folder under the shared folder);
-    * registers the raw files as an external table (the files are never
-      owned or removed; a registration pointing elsewhere is replaced);
+    * registers the raw files anew as an external table, so that every load sees
+      the files that are there now (they are never owned or removed);
     * writes ``trips_clean`` (Parquet) with every clean ride, sorted by
       station and start time inside each file so station filters skip row
       groups, and ``trips_rejected`` beside it with every failing line and
-      its reason.
+      its reason, or only those that ``write`` names.
 
-    Both writes replace all rows, so rerunning leaves one copy.
+    Both writes replace all rows: new files are written first, then the table is
+    pointed at them, so a failed load leaves the table as it was.
     """
     location = database_location
     if location is None and not spark.catalog.databaseExists(database):
         location = run_dir(spark, "warehouse")
     trip_tables.ensure_database(spark, database, location)
     names = LoadedTables(f"{database}.trips_raw", f"{database}.trips_clean", f"{database}.trips_rejected")
-    _register(spark, names.raw, raw_path, raw_format)
+    # External table: dropping it removes only the catalog entry.
+    spark.sql(f"DROP TABLE IF EXISTS {names.raw}")
+    trip_tables.register_raw_table(spark, names.raw, raw_path, raw_format)
     raw = trip_tables.read_raw_table(spark, names.raw)
-    trip_tables.write_trips(clean_trips(raw), names.clean, sort_by=("start_station_name", "start_time"))
-    trip_tables.write_trips(rejected_trips(raw), names.rejected)
+    if "clean" in write:
+        trip_tables.write_trips(clean_trips(raw), names.clean, sort_by=("start_station_name", "start_time"))
+    if "rejected" in write:
+        trip_tables.write_trips(rejected_trips(raw), names.rejected)
     return names
 
 
-def _register(spark: SparkSession, table: str, path: str, file_format: str) -> None:
-    if spark.catalog.tableExists(table):
-        current = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
-        where = current[0]["data_type"] if current else ""
-        if where.rstrip("/").endswith(path.rstrip("/").split("://")[-1]):
-            return
-        # External table: dropping it removes only the catalog entry.
-        spark.sql(f"DROP TABLE {table}")
-    trip_tables.register_raw_table(spark, table, path, file_format)
-
-
 CLEAN_TRIP_LOAD_SQL = with_rides(
     "SELECT start_time, end_time, start_hour, start_date, start_station_name, rideable_type, member_casual FROM rides"
 )
 
 
 def clean_trip_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the cleaning job on a folder's raw trip table; return the clean table."""
-    names = load_trips(spark, table_path(tables_dir, "trips_raw"), raw_format="parquet")
+    """Clean a folder's raw trip table and store it; return the clean table."""
+    names = load_trips(spark, table_path(tables_dir, "trips_raw"), raw_format="parquet", write=("clean",))
     return trip_tables.load_trips(spark, names.clean)
 
 
@@ -88,6 +83,6 @@ WHERE start_station_name IS NULL OR trim(start_station_name, ' ') = ''
 
 
 def rejected_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the cleaning job; return the quarantined lines with their reasons."""
-    names = load_trips(spark, table_path(tables_dir, "trips_raw"), raw_format="parquet")
+    """Store a folder's quarantined raw lines with their reasons; return them."""
+    names = load_trips(spark, table_path(tables_dir, "trips_raw"), raw_format="parquet", write=("rejected",))
     return spark.table(names.rejected)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridewise.operators import cleaning, durations, ranking, reports
-from ridewise.plans.tables import clean_rides, raw_trips, target_stations, with_rides
+from ridewise.plans import load
+from ridewise.plans.tables import clean_rides, raw_trips, table_path, target_stations, with_rides
+from ridewise.sources import trips as trip_tables
 from ridewise.sources.storage import run_dir, shared_dir
 
 # --- ride counts -----------------------------------------------------------
@@ -276,14 +279,14 @@ TRIP_REPORT_SUMMARY_SQL = with_rides(
 )
 
 
-def report_tables(cube: DataFrame, lengths: DataFrame) -> dict[str, DataFrame]:
+def report_tables(counts: DataFrame) -> dict[str, DataFrame]:
     """The six ride reports: top stations, rider types, hours, durations, hours by type, days.
 
-    The five count reports are sums over the ride ``cube``; the duration
-    histogram is built from the in-range ``lengths`` table.
+    All are read from one :func:`~ridewise.operators.reports.report_counts` table.
     """
-    tables = reports.cube_reports(cube, 10)
-    tables["trip_duration_histogram"] = durations.histogram_from_lengths(lengths)
+    lengths = reports.report_part(counts, "length").where(F.col("length").isNotNull())
+    tables = reports.count_reports(counts, 10)
+    tables["trip_duration_histogram"] = durations.histogram_from_lengths(lengths.withColumnRenamed("length", "seconds"))
     order = [
         "top_start_stations",
         "rides_by_rider_type",
@@ -314,20 +317,40 @@ def write_reports(tables: dict[str, DataFrame], output_dir: str, mode: str = "er
     return paths
 
 
-def trip_report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _report_counts(spark: SparkSession, trips: DataFrame) -> DataFrame:
+    """The report job's counts, written once: all reports read the stored table."""
+    shared_dir(spark)
+    return reports.report_counts(trips).checkpoint(eager=True)
+
+
+def trip_report_summary(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the offline report job: write the six reports, return the headline numbers.
 
-    One scan folds the rides into a station x day x hour x rider-type table
-    and a table of in-range ride lengths (two grouping sets of one
-    aggregate), stored once in the shared folder; all six reports and the
-    headline numbers are read from it instead of scanning once per report.
+    The reports go to ``output_dir``, or else to a new folder under the shared
+    one, and their paths are printed.  The rides are scanned once.
     """
-    trips = clean_rides(spark, tables_dir)
-    shared_dir(spark)
-    combined = reports.ride_cube_and_lengths(trips).checkpoint(eager=True)
-    cube, lengths = reports.cube_part(combined), reports.length_part(combined)
-    write_reports(report_tables(cube, lengths), run_dir(spark, "trip_reports"))
-    return reports.cube_summary(cube)
+    counts = _report_counts(spark, clean_rides(spark, tables_dir))
+    for name, path in write_reports(report_tables(counts), output_dir or run_dir(spark, "trip_reports")).items():
+        print(f"{name}: {path}")
+    return reports.count_summary(counts)
+
+
+def clean_table_reports(spark: SparkSession, tables_dir: str, clean_table: str | None = None) -> DataFrame:
+    """All rows of the six ride reports in one table, answered from the stored clean rides.
+
+    Cleans the folder's raw export and stores it first, unless ``clean_table`` names
+    a clean table written earlier.  ``report`` names the report of a row; columns
+    that a report lacks are null.
+    """
+    table = clean_table or load.load_trips(spark, table_path(tables_dir, "trips_raw"), "parquet", write=("clean",)).clean
+    tables = report_tables(_report_counts(spark, trip_tables.load_trips(spark, table)))
+    merged = None
+    for name, rows in tables.items():
+        rows = rows.withColumn("report", F.lit(name))
+        merged = rows if merged is None else merged.unionByName(rows, allowMissingColumns=True)
+    return merged.select(
+        "report", "start_station_name", "member_casual", "start_hour", "start_date", "bin", "lower", "upper", "rides"
+    )
 
 
 # --- cleaning and quality --------------------------------------------------

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewise.operators.cleaning import clean_trips
-from ridewise.sources.trips import read_target_stations, read_trips_parquet
+from ridewise.sources.trips import load_trips, read_target_stations, read_trips_parquet
+
+# Session setting that names a clean table written earlier, for jobs to start from.
+CLEAN_TABLE = "spark.ridewise.cleanTable"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -19,8 +22,9 @@ def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean ride table, derived from the raw export."""
-    return clean_trips(raw_trips(spark, tables_dir))
+    """The clean rides: a stored clean table if the session names one, else the raw export cleaned."""
+    table = spark.conf.get(CLEAN_TABLE, None)
+    return load_trips(spark, table) if table else clean_trips(raw_trips(spark, tables_dir))
 
 
 def target_stations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,18 +32,6 @@ CLEAN_TRIP_COLUMNS = (
     "member_casual",
 )
 
-CLEAN_TRIPS_SCHEMA = T.StructType(
-    [
-        T.StructField("start_time", T.TimestampNTZType(), True),
-        T.StructField("end_time", T.TimestampNTZType(), True),
-        T.StructField("start_hour", T.IntegerType(), True),
-        T.StructField("start_date", T.StringType(), True),
-        T.StructField("start_station_name", T.StringType(), True),
-        T.StructField("rideable_type", T.StringType(), True),
-        T.StructField("member_casual", T.StringType(), True),
-    ]
-)
-
 STATION_EVENTS_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.LongType(), True),
@@ -55,7 +43,5 @@ STATION_EVENTS_SCHEMA = T.StructType(
 
 STATION_FEED_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
-TARGET_STATIONS_SCHEMA = T.StructType([T.StructField("station_name", T.StringType(), True)])
-
 LAG_COUNT = 6
 LAG_COLUMNS = tuple(f"lag_{k}" for k in range(1, LAG_COUNT + 1))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.schemas import RAW_TRIP_COLUMNS, RAW_TRIPS_SCHEMA
+from ridewise.sources.storage import run_dir
 
 # CSV dialect of the raw exports: comma separated, double quotes, backslash
 # escape, one header line per file.
@@ -100,17 +101,31 @@ def write_trips(
 ) -> None:
     """Write a Parquet table, replacing all of its rows.
 
-    Rerunning leaves one copy of the rows.  ``sort_by`` sorts rows inside
+    The rows go to a new folder under the shared one, and the table is pointed at it
+    once they are all written: a failed write changes nothing, and whoever still
+    reads the rows before finds their files.  ``sort_by`` sorts rows inside
     each written file (no shuffle), so Parquet min/max statistics let later
     filters on those columns skip row groups; ``partition_by`` writes one
     folder per value (partition columns then come last in the table).
     """
+    spark = trips.sparkSession
     if sort_by:
         trips = trips.sortWithinPartitions(*sort_by)
-    writer = trips.write.format("parquet").mode("overwrite")
+    path = run_dir(spark, "tables", table)
+    trips.write.partitionBy(*partition_by).parquet(path) if partition_by else trips.write.parquet(path)
+    location = _sql_text(path)
+    if spark.catalog.tableExists(table) and _same_columns(spark.table(table), spark.read.parquet(path)):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+        spark.catalog.recoverPartitions(table)
+
+
+def _same_columns(a: DataFrame, b: DataFrame) -> bool:
+    return a.dtypes == b.dtypes
 
 
 def load_trips(spark: SparkSession, table: str) -> DataFrame:

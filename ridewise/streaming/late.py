@@ -10,8 +10,8 @@ batch before its own (late rows are judged one batch behind eviction).
 
 The per-batch table has one row per trigger interval of the feed (8,640 for
 a day at 10 seconds), so the running maximum over it is computed in one
-partition and joined back to the events on the batch number, broadcast
-when its checked size allows.
+partition and joined back to the events on the batch number.  Events that the
+windowed count leaves out, having no time or station, move no watermark.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridewise.operators.joins import broadcast_if_small
-from ridewise.sources.storage import shared_dir
 from ridewise.streaming.counts import countable
 
 
@@ -31,7 +29,7 @@ def mark_late_events(
     trigger_seconds: int = 10,
 ) -> DataFrame:
     """Events with ``batch``, the ``watermark`` their batch judges lateness by, and ``is_late``."""
-    timed = events.where(F.col("event_time").isNotNull()).withColumn(
+    timed = countable(events).withColumn(
         "batch", F.floor(F.unix_micros("received_at") / F.lit(trigger_seconds * 1_000_000))
     )
     per_batch = timed.groupBy("batch").agg(F.max("event_time").alias("batch_max"))
@@ -42,11 +40,7 @@ def mark_late_events(
         "batch",
         (F.max("batch_max").over(two_back) - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"),
     )
-    # Store the small per-batch table once so the size check and the join
-    # do not both recompute it from the events.
-    shared_dir(events.sparkSession)
-    marks = marks.checkpoint(eager=True)
-    joined = timed.join(broadcast_if_small(marks), "batch")
+    joined = timed.join(marks, "batch")
     window_end = F.window("event_time", window).end
     late = F.coalesce(window_end <= F.col("watermark"), F.lit(False))
     return joined.withColumn("is_late", late)
@@ -59,7 +53,7 @@ def late_event_report(
     trigger_seconds: int = 10,
 ) -> DataFrame:
     """``(station, events, late_events)`` for stations with at least one late event."""
-    marked = countable(mark_late_events(events, delay_seconds, window, trigger_seconds))
+    marked = mark_late_events(events, delay_seconds, window, trigger_seconds)
     report = marked.groupBy("station").agg(
         F.count(F.lit(1)).alias("events"), F.count_if("is_late").alias("late_events")
     )

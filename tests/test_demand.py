@@ -76,14 +76,6 @@ def test_latest_lags(spark):
     assert [gap[f"lag_{k}"] for k in range(1, 7)] == [9, 8, 7, 6, 5, 4]
 
 
-def test_hour_timestamp_rebuilds_the_hour(spark):
-    from ridewise.functions.time import hour_start, hour_timestamp
-
-    df = spark.createDataFrame([("20250106", 8, dt.datetime(2025, 1, 6, 8, 59, 59))], "d string, h int, t timestamp_ntz")
-    row = df.select(hour_timestamp("d", "h").alias("a"), hour_start("t").alias("b")).first()
-    assert row.a == row.b == dt.datetime(2025, 1, 6, 8)
-
-
 def test_split_helpers_agree_with_marking(spark):
     samples = demand.lag_samples(series(spark))
     assert by_station(demand.train_split(samples)) == {"Gap": 2, "Flat": 8}

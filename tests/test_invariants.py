@@ -92,9 +92,8 @@ def test_parse_time_matches_a_strict_parser(spark, parts, tail):
 def test_report_job_tables_equal_direct_reports(spark, trips, scratch):
     from ridewise.plans import reports as report_jobs
 
-    combined = reports.ride_cube_and_lengths(trips)
-    tables = report_jobs.report_tables(reports.cube_part(combined), reports.length_part(combined))
-    paths = report_jobs.write_reports(tables, f"{scratch}/reports")
+    counts = reports.report_counts(trips)
+    paths = report_jobs.write_reports(report_jobs.report_tables(counts), f"{scratch}/reports")
     direct = {
         "top_start_stations": ranking.top_stations(trips, 10),
         "rides_by_rider_type": reports.rides_by_rider_type(trips),
@@ -108,8 +107,6 @@ def test_report_job_tables_equal_direct_reports(spark, trips, scratch):
         written = spark.read.parquet(path)
         assert written.columns == direct[name].columns
         assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, direct[name].collect()), key=repr)
-    cube_rows = sorted(map(tuple, reports.cube_part(combined).collect()), key=repr)
-    assert cube_rows == sorted(map(tuple, reports.ride_cube(trips).collect()), key=repr)
-    summary = reports.cube_summary(reports.cube_part(combined)).first()
+    summary = reports.count_summary(counts).first()
     assert summary.total_rides == reports.total_rides(trips).first().total_rides
     assert summary.top_station == ranking.busiest_station(trips).first().start_station_name

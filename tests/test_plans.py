@@ -44,27 +44,23 @@ def test_reports_aggregate_map_side(spark, data_root):
 def test_report_job_aggregate_scans_rides_once(spark, data_root):
     from ridewise.operators import reports as report_ops
 
-    combined = report_ops.ride_cube_and_lengths(clean_rides(spark, f"{data_root}/sf0.001"))
+    combined = report_ops.report_counts(clean_rides(spark, f"{data_root}/sf0.001"))
     plan = plan_of(combined)
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
     assert "Expand" in plan
 
 
-def test_repeated_ids_are_selected_before_the_wide_grouping(spark, data_root):
+def test_repeated_ids_take_one_scan_and_no_join(spark, data_root):
     from ridewise.operators.quality import duplicate_ride_ids
     from ridewise.plans.tables import raw_trips
 
     plan = plan_of(duplicate_ride_ids(raw_trips(spark, f"{data_root}/sf0.001")))
-    assert "LeftSemi" in plan
-    assert "BroadcastExchange" in plan
-
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+    assert "Join" not in plan
 
-def test_gap_filling_does_not_shuffle_the_hour_grid(spark, data_root):
-    from ridewise.operators import demand as demand_ops
 
-    filled = demand_ops.lag_features(demand_ops.fill_gaps(demand_ops.hourly_demand(clean_rides(spark, f"{data_root}/sf0.001"))))
-    plan = plan_of(filled)
-    assert "Union" in plan and "Join" not in plan
-    tree = plan.split("\n\n")[0]
-    above_union = tree.split("Union")[0]
-    assert "Exchange" not in above_union
+def test_gap_filling_reads_the_rides_once(spark, data_root):
+    plan = plan_of(demand.filled_lag_samples(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 2
+    assert "Join" not in plan and "Union" not in plan
