@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
@@ -13,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewise.llm.byte_letters import byte_letters
 from ridewise.llm.common import gapless_rank, stored
 
 END_ID = 1
@@ -36,6 +38,7 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merges = self.tokenizer.model
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encoded(self, text: str) -> bytes:
@@ -48,10 +51,20 @@ class WordIds(dict):
         if head and head != word and head[-1:].isalnum():  # punctuation after a letter or digit is encoded apart
             ids = self[head] + self[word[len(head) :]]
         else:
-            ids = self.encoded(word.decode())
+            ids = self._word(word.decode())
         self[word] = ids
         return ids
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a word; one of plain letters goes straight to the merge rules."""
+        small = word.lower()
+        # A small sigma's form depends on its place here, but not in the library.
+        if not small.isalpha() or "Σ" in word or not unicodedata.is_normalized("NFC", word):
+            return self.encoded(word)
+        if small != word:
+            return self[small.encode()]
+        return np.array([t.id for t in self.merges.tokenize(byte_letters(word.encode()))], "<u4").tobytes()
+
     def ids(self, text: str | None) -> bytes:
         """All ids of a text; texts that hold a special token's string go whole."""
         raw = (text or "").encode().lower()

@@ -9,6 +9,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridewise.llm.byte_letters import byte_letters
+
 # How the vocabulary splits a text into pre-tokens before merging bytes.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CACHE_ENTRIES = 1_000_000
@@ -29,6 +31,7 @@ class PreTokenLengths(dict):
         super().__init__(frequent)
         self.frequent = frequent
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merges = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encoded(self, text: str) -> int:
@@ -39,7 +42,7 @@ class PreTokenLengths(dict):
         if len(self) >= CACHE_ENTRIES + len(self.frequent):
             self.clear()
             self.update(self.frequent)
-        self[pre_token] = n = self.encoded(pre_token)
+        self[pre_token] = n = len(self.merges.tokenize(byte_letters(pre_token.encode())))
         return n
 
     def count(self, text: str | None) -> int:
