@@ -250,19 +250,23 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, id_col: str = "doc_id
     )
     long_rows = rows.where(F.octet_length("text") >= min_length)
     filed = stored(file_segments(long_rows, min_length), "segments")
-    common = filed.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Counts are stored before they are joined: Spark splits a very frequent gram only
+    # where a join reads its shuffles directly.
+    common = stored(filed.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "common-grams")
     shared = stored(filed.join(common, F.col("key") == F.col("_key"), "left_semi"), "shared-segments")
-    distinct = shared.groupBy("key", "segment").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("row_key", "first", "windows")).alias("one")
+    distinct = stored(
+        shared.groupBy("key", "segment")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row_key", "first", "windows")).alias("one"))
+        .select("key", "segment", "n", "one.*"),
+        "distinct-segments",
     )
-    files = distinct.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("segments"))
-    compared = stored(
-        distinct.join(files, F.col("key") == F.col("_key")).select("key", "segment", "n", "segments", "one.*"), "distinct-segments"
+    files = stored(
+        distinct.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("segments")).where("segments > 1"), "varied-grams"
     )
-    copied = compared.where("n > 1").select(
+    copied = distinct.where("n > 1").select(
         "key", "segment", F.lit(0).cast("long").alias("low"), (F.col("windows") + min_length - 1).cast("long").alias("high")
     )
-    wanted = compared.where("segments > 1").withColumn("hot", F.col("segments") > HOT_SEGMENTS)
+    wanted = distinct.join(files, F.col("key") == F.col("_key")).withColumn("hot", F.col("segments") > HOT_SEGMENTS)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
