@@ -50,8 +50,9 @@ def fit_demand_model(
     max_depth: int = DEFAULT_DEPTH,
     seed: int = DEFAULT_SEED,
     partitions: int = DEFAULT_PARTITIONS,
+    features: Sequence[str] = LAG_COLUMNS,
 ) -> RandomForestRegressionModel:
-    """Fit a regression forest of lags predicting demand.
+    """Fit a regression forest of ``features`` (by default the lags) predicting demand.
 
     The training rows are hash-partitioned into ``partitions`` parts and
     sorted within them, whatever the session's shuffle settings, so the same
@@ -76,12 +77,14 @@ def fit_demand_model(
         cacheNodeIds=True,
         maxMemoryInMB=512,
     )
-    return forest.fit(assemble_features(stable))
+    return forest.fit(assemble_features(stable, features))
 
 
-def predict_demand(model: RandomForestRegressionModel, samples: DataFrame) -> DataFrame:
+def predict_demand(
+    model: RandomForestRegressionModel, samples: DataFrame, features: Sequence[str] = LAG_COLUMNS
+) -> DataFrame:
     """Add ``prediction`` (and ``label`` when there is a demand): one step ahead from the true lags."""
-    return model.transform(assemble_features(samples)).drop("features")
+    return model.transform(assemble_features(samples, features)).drop("features")
 
 
 def _error() -> Column:

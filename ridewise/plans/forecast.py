@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.operators import demand, forecast, ranking
-from ridewise.plans.tables import clean_rides, target_stations
+from ridewise.operators.weather import WEATHER_COLUMNS, add_weather
+from ridewise.plans.tables import clean_rides, table_path, target_stations
 from ridewise.schemas import LAG_COLUMNS
 from ridewise.sources.storage import run_dir, shared_dir
 
@@ -151,6 +152,29 @@ def filled_series_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(STATION, "hour_ts", *LAG_COLUMNS, "label", "prediction")
 
 
+def weather_demand_forecast(spark: SparkSession, tables_dir: str, show_metrics: bool = True) -> DataFrame:
+    """Target stations' forecast from clock-hour lags, weather and holidays, with a plain time split.
+
+    Prints the holdout accuracy beside that of a forest of the lags alone, fitted on
+    the same samples, when ``show_metrics`` is set.  Fails with
+    :class:`~ridewise.operators.forecast.NoTrainingRowsError` without training rows.
+    """
+    readings, holidays = (spark.read.parquet(table_path(tables_dir, t)) for t in ("weather", "holidays"))
+    samples = add_weather(demand.lag_samples(_target_series(spark, tables_dir, filled=True)), readings, holidays)
+    marked = _stored(spark, demand.mark_train(samples))
+
+    def scored(features: tuple[str, ...]) -> DataFrame:
+        model = forecast.fit_demand_model(demand.train_rows(marked), features=features)
+        return forecast.predict_demand(model, demand.holdout_chronological(marked), features)
+
+    with_weather = scored((*LAG_COLUMNS, *WEATHER_COLUMNS))
+    if show_metrics:
+        both = {"lags, weather, holidays": with_weather, "lags": scored(LAG_COLUMNS)}
+        first, second = (forecast.regression_metrics(s).withColumn("features", F.lit(name)) for name, s in both.items())
+        first.unionByName(second).select("features", "n_test", "rmse", "r2").show(truncate=False)
+    return with_weather.select(STATION, "hour_ts", *LAG_COLUMNS, *WEATHER_COLUMNS, "label", "prediction")
+
+
 def next_hour_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each target station's predicted demand for the hour after its last observed hour.
 

@@ -123,3 +123,34 @@ def test_watermarked_counts_emit_the_finished_windows(spark, data_root):
     mark = events.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=30)
     batch = counts.window_station_counts(events).where(F.col("window_end") <= F.lit(mark))
     assert emitted == {(r.window_start, r.station): r.rides for r in batch.collect()}
+
+
+def test_weather_forecast_scores_samples_with_weather(spark, data_root, capsys):
+    tables = f"{data_root}/odd"
+    rows = forecast_jobs.weather_demand_forecast(spark, tables).collect()
+    assert "lags, weather, holidays" in capsys.readouterr().out
+    weather = defaultdict(lambda: ([], []))
+    for r in spark.read.parquet(f"{tables}/weather.parquet").collect():
+        for values, value in zip(weather[r.observed_at.replace(minute=0, second=0, microsecond=0)], r[1:]):
+            if value is not None and not math.isnan(value):
+                values.append(value)
+    days = {r.holiday_date for r in spark.read.parquet(f"{tables}/holidays.parquet").collect()}
+    names = {r.station_name for r in target_stations(spark, tables).collect()}
+    rides = [r for r in clean_rides(spark, tables).collect() if r.start_station_name in names and r.start_time]
+    expected, train_labels = {}, []
+    for station, series in brute_series(rides).items():
+        observed, samples = dict(series), []
+        hour = series[0][0] + dt.timedelta(hours=6)
+        while hour <= series[-1][0]:
+            cold, wet = weather[hour]
+            if cold and wet:
+                lags = tuple(observed.get(hour - dt.timedelta(hours=k), 0) for k in range(1, 7))
+                samples.append((hour, (*lags, min(cold), max(wet), f"{hour:%Y%m%d}" in days, observed.get(hour, 0))))
+            hour += dt.timedelta(hours=1)
+        n_train = math.floor(0.8 * len(samples))
+        train_labels += [s[1][-1] for s in samples[:n_train]]
+        expected |= {(station, h): values for h, values in samples[n_train:]}
+    columns = [*LAGS, "temperature_c", "precipitation_mm", "holiday", "label"]
+    assert {(r.start_station_name, r.hour_ts): tuple(r[c] for c in columns) for r in rows} == expected
+    assert len(rows) == len(expected) > 0
+    assert all(min(train_labels) <= r.prediction <= max(train_labels) for r in rows)

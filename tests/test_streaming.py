@@ -5,6 +5,7 @@ import json
 import os
 import time
 
+from ridewise.plans import live
 from ridewise.schemas import STATION_EVENTS_SCHEMA
 from ridewise.streaming import counts, late, runner
 from ridewise.streaming.sources import read_station_events, read_station_feed
@@ -138,8 +139,6 @@ def test_bare_station_lines_count_by_arrival(spark, scratch):
 
 
 def test_live_job_resumes_from_its_checkpoint(spark, data_root, scratch):
-    from ridewise.plans import live
-
     source = f"{data_root}/odd/station_events.parquet"
     events = spark.read.parquet(source)
     first, second = events.randomSplit([0.5, 0.5], seed=7)
@@ -234,8 +233,6 @@ def test_station_trips_takes_a_list(spark):
 
 
 def test_feed_job_resumes_without_recounting(spark, scratch):
-    from ridewise.plans import live
-
     # Feed lines made up for the test, delivered in two files.
     os.makedirs(f"{scratch}/feed")
     first = spark.createDataFrame([("Oak",), ("Elm",), ("",)], "value string")
@@ -248,3 +245,19 @@ def test_feed_job_resumes_without_recounting(spark, scratch):
                 os.link(f"{scratch}/stage-{tag}/{name}", f"{scratch}/feed/{tag}-{name}")
         result = live.run_live_query(spark, "feed_station_totals", f"{scratch}/feed", out, ckpt, file_glob="*.parquet")
     assert {r.station: r.events for r in result.collect()} == {"Oak": 2, "Elm": 1, "Oak\r": 1}
+
+
+def test_comparison_with_usual_resumes_from_its_checkpoint(spark, scratch):
+    usual = spark.createDataFrame([("A", 8, 2.0)], "usual_station string, hour_of_day int, usual_rides double")
+    hour = dt.datetime(2025, 1, 6, 8, tzinfo=dt.timezone.utc)
+
+    def run(events):
+        rows = [(i, hour, station, hour) for i, station in enumerate(events)]
+        spark.createDataFrame(rows, STATION_EVENTS_SCHEMA).write.mode("append").parquet(f"{scratch}/events")
+        live.start_demand_against_usual(
+            spark, f"{scratch}/events", usual, f"{scratch}/out", f"{scratch}/checkpoint", None
+        ).awaitTermination()
+        return {(r.station, r.rides, r.usual_rides, r.ratio) for r in runner.read_output(spark, f"{scratch}/out").collect()}
+
+    assert run("AAAB") == {("A", 3, 2.0, 1.5), ("B", 1, 0.0, None)}
+    assert run("A") == {("A", 4, 2.0, 2.0), ("B", 1, 0.0, None)}
