@@ -80,6 +80,14 @@ def label_copies(
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns kept."""
-    keep = label_copies(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("_keep"))
-    return docs.join(keep, docs[id_col].eqNullSafe(F.col("_keep")), "left_semi")
+    """One row of each group of equal texts, all columns kept.
+
+    The row with the largest id stays; of several rows with that id and text, any
+    one.  Different texts may share an id: each is judged by its own group.
+    """
+    keep = label_copies(docs, id_col, text_col).where("kept").select(
+        F.col("doc_id").alias("_keep"), F.col("text_sha256").alias("_keep_digest")
+    )
+    marked = docs.withColumn("_digest", sha256(F.coalesce(F.col(text_col), F.lit(""))))
+    stays = marked[id_col].eqNullSafe(F.col("_keep")) & (F.col("_digest") == F.col("_keep_digest"))
+    return marked.join(keep, stays, "left_semi").dropDuplicates([id_col, "_digest"]).select(*docs.columns)

@@ -152,6 +152,26 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return postings.mapInPandas(search, "u long, v long")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, text_hash, fingerprint, root, component_id`` of every row; groups share a ``root``."""
+    printed = stored(
+        docs.select(
+            F.col(id_col).alias("doc_id"),
+            F.xxhash64(text_col).alias("text_hash"),
+            fingerprint(F.col(text_col), shingle_words).alias("fingerprint"),
+        ),
+        "fingerprints",
+    )
+    distinct = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
+    roots = connected_components(near_links(distinct.select("fingerprint"), max_bits))
+    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        F.col("fingerprint").alias("member"), F.coalesce("root", "fingerprint").alias("root"), "first_id"
+    )
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = rooted.select("member", "root").join(least, "root")
+    return printed.join(groups, F.col("fingerprint") == F.col("member")).drop("member")
+
+
 def label_near_copies(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -167,20 +187,7 @@ def label_near_copies(
     documents have them.  A text that is null or has no word has fingerprint
     zero and is linked like any other.  Other columns are ignored.
     """
-    printed = stored(
-        docs.select(
-            F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")
-        ),
-        "fingerprints",
-    )
-    distinct = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
-    roots = connected_components(near_links(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("member"), F.coalesce("root", "fingerprint").alias("root"), "first_id"
-    )
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.select("member", "root").join(least, "root")
-    return printed.join(groups, F.col("fingerprint") == F.col("member")).select(
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -188,7 +195,14 @@ def label_near_copies(
 def drop_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
-    """``docs`` with the document of the smallest id of each group, all columns kept."""
-    labels = label_near_copies(docs, id_col, text_col, shingle_words, max_bits)
-    keep = labels.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_keep"))
-    return docs.join(keep, docs[id_col].eqNullSafe(F.col("_keep")), "left_semi")
+    """The document of the smallest id of each group, all columns kept.
+
+    A null id comes after all others.  Where different texts of a group share the
+    smallest id, one of them stays.  Rows equal in id and text are one document
+    and stay or go together; dropping exact copies first leaves one of them.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = _grouped(docs, id_col, text_col, shingle_words, max_bits).groupBy("root").agg(F.min(order).alias("first"))
+    keep = first.select(F.col("first.doc_id").alias("_keep"), F.col("first.text_hash").alias("_keep_hash"))
+    stays = docs[id_col].eqNullSafe(F.col("_keep")) & (F.xxhash64(docs[text_col]) == F.col("_keep_hash"))
+    return docs.join(keep, stays, "left_semi")
