@@ -29,8 +29,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn towards the target mix of sources, languages and topics."""
-    return mixing.mix_documents(docs).where("mixed").select(*docs.columns)
+    """Documents drawn to the target mix of sources, languages and topics; scarce ones repeat."""
+    return mixing.draw_documents(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

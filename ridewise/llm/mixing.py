@@ -59,38 +59,45 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int = 12) -
     return fitted.select(*cells.columns, (F.col("weight") / F.lit(whole)).alias("weight"))
 
 
-def inclusion_probabilities(
-    rows: DataFrame, margins: Sequence[str] = MARGINS, power: float = 0.9, targets: Mapping[str, DataFrame] | None = None
+def expected_copies(
+    rows: DataFrame,
+    margins: Sequence[str] = MARGINS,
+    power: float = 0.9,
+    targets: Mapping[str, DataFrame] | None = None,
+    budget: int | None = None,
 ) -> DataFrame:
-    """The probability of taking a document, per combination of the margins.
+    """How often to take a document on average, per combination of the margins.
 
-    ``rows`` has the margins and ``tokens``.  The combination that is shortest of
-    its target is taken whole; the others in proportion.
+    ``rows`` has the margins and ``tokens``.  ``budget`` tokens, by default as many
+    as there are, are shared out by weight.  A combination with more than its share
+    is thinned out, one with less is repeated, so none depends on how scarce another is.
     """
     cells = stored(rows.groupBy(*margins).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
     raked = stored(rake(cells, targets or {m: tempered_shares(cells, m, power) for m in margins}), "mixing-weights")
-    need = F.col("weight") / F.col("tokens")
-    most = raked.agg(F.max(need)).first()[0]
-    return raked.select(*margins, "weight", (need / F.lit(most)).alias("probability"))
+    if budget is None:
+        budget = cells.agg(F.sum("tokens")).first()[0] or 0
+    return raked.select(*margins, "weight", (F.col("weight") * F.lit(float(budget)) / F.col("tokens")).alias("copies"))
 
 
 def mix_documents(
     docs: DataFrame,
     power: float = 0.9,
     targets: Mapping[str, DataFrame] | None = None,
+    budget: int | None = None,
     seed: int = 7,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
     lang_col: str = "lang",
 ) -> DataFrame:
-    """``docs`` with ``mix_topic``, ``mix_tokens``, ``mix_weight``, ``mix_probability``, ``mixed``.
-
-    ``mixed`` says whether the document was drawn: a hash of its id and ``seed``
-    falls below its probability, so a repeated run draws the same ones.  Tokens
-    are counted as words between spaces.  Null sources and languages are values of
-    their own; a null text has no words and is never drawn.  Without ``targets``,
-    actual shares to ``power`` are the targets.
+    """``docs`` with ``mix_topic``, ``mix_tokens``, ``mix_weight``, ``mix_probability``, ``mix_copies``, ``mixed``.
+
+    ``mix_copies`` says how often the mix of ``budget`` tokens has the document, and
+    ``mixed`` whether it has it at all.  Documents of scarce combinations come more
+    than once.  The fraction of a copy is drawn by a hash of the id and ``seed``, so a
+    repeated run draws the same ones.  Tokens are counted as words between spaces.
+    Null sources and languages are values of their own; a null text has no words and is
+    never drawn.  Without ``targets``, actual shares to ``power`` are the targets.
     """
     text = F.col(text_col)
     signs = {
@@ -103,19 +110,27 @@ def mix_documents(
     light = marked.select(
         F.col("mix_source").alias("source"), F.col("mix_lang").alias("lang"), F.col("mix_topic").alias("topic"), F.col("mix_tokens").alias("tokens")
     )
-    chances = stored(inclusion_probabilities(light, MARGINS, power, targets), "mixing-chances").select(
-        F.col("source").alias("_s"), F.col("lang").alias("_l"), F.col("topic").alias("_t"), "weight", "probability"
+    expected = stored(expected_copies(light, MARGINS, power, targets, budget), "mixing-copies").select(
+        F.col("source").alias("_s"), F.col("lang").alias("_l"), F.col("topic").alias("_t"), "weight", "copies"
     )
     match = (
         F.col("mix_source").eqNullSafe(F.col("_s")) & F.col("mix_lang").eqNullSafe(F.col("_l")) & (F.col("mix_topic") == F.col("_t"))
     )
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    chance = F.when(F.col("mix_tokens") > 0, F.col("probability")).otherwise(F.lit(0.0))
-    return marked.join(chances, match, "left").select(
+    copies = F.when(F.col("mix_tokens") > 0, F.coalesce("copies", F.lit(0.0))).otherwise(F.lit(0.0))
+    taken = (F.floor(copies) + (draw < copies - F.floor(copies)).cast("int")).cast("int")
+    return marked.join(expected, match, "left").select(
         *docs.columns,
         "mix_topic",
         "mix_tokens",
         F.col("weight").alias("mix_weight"),
-        F.coalesce(chance, F.lit(0.0)).alias("mix_probability"),
-        (draw < F.coalesce(chance, F.lit(0.0))).alias("mixed"),
+        F.least(copies, F.lit(1.0)).alias("mix_probability"),
+        taken.alias("mix_copies"),
+        (taken > 0).alias("mixed"),
     )
+
+
+def draw_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: each document as often as ``mix_documents`` says."""
+    drawn = mix_documents(docs, **options).where("mixed")
+    return drawn.select(*docs.columns, F.explode(F.sequence(F.lit(1), "mix_copies")).alias("_copy")).drop("_copy")

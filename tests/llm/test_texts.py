@@ -114,6 +114,24 @@ def test_mixing_is_repeatable(docs, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
+def test_a_stray_document_leaves_the_mix_alone(spark):
+    """Made-up documents of two languages, with and without one of a third."""
+    rows = [(i, "word " * 99 + "end", "en" if i % 4 else "de", "web") for i in range(4000)]
+    schema = "doc_id long, text string, lang string, source string"
+    kept = []
+    for stray in ([], [(-1, "ein ord", "no", "web")]):
+        docs = spark.createDataFrame(rows + stray, schema)
+        got = mixing.mix_documents(docs).where("mixed").collect()
+        kept.append(sum(r["doc_id"] >= 0 for r in got))
+        taken = Counter()
+        for r in mixing.draw_documents(docs).collect():
+            taken[r["lang"]] += len(r["text"].split(" "))
+        weights = {r["lang"]: r["mix_weight"] for r in got}
+        assert sum(taken.values()) == pytest.approx(400_000, rel=0.02)
+        assert taken["de"] / sum(taken.values()) == pytest.approx(weights["de"], rel=0.05)
+    assert min(kept) > 3800 and abs(kept[0] - kept[1]) < 20
+
+
 def brute_repeated_words(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
