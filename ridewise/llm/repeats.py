@@ -5,7 +5,8 @@ first brought together.  Every window of ``min_length`` bytes is filed under the
 rarest-looking short gram in it (the one with the smallest hash): equal windows
 have equal grams, so a repeat never spans two files.  Neighbouring windows with
 the same gram travel as one segment.  Each file then gets a suffix array of its
-own, whose interval tree gives the repeats.
+own, whose interval tree gives the repeats.  A file that a widespread passage makes
+too large for one task is not sorted: the hashes of its windows are counted.
 """
 
 from __future__ import annotations
@@ -23,8 +24,7 @@ from ridewise.llm.common import stored
 
 GRAM = 32
 CHUNK = 1 << 24  # positions in a chunk, which fit in the low bits of a hash
-HOT_SEGMENTS = 2000  # different segments of one gram, beyond which its file is split
-CLASSES = 8
+HOT_SEGMENTS = 2000  # different segments of one gram, beyond which its windows are counted instead
 TRAY = 1 << 19  # bytes of whole files that share a suffix array
 
 
@@ -167,10 +167,10 @@ def _repeats_in_files(rows: pd.DataFrame, min_length: int) -> Iterator[pd.DataFr
 
     Small files share a suffix array: windows of different files never match.
     """
-    rows = rows.sort_values("file", ignore_index=True)
+    rows = rows.sort_values("key", ignore_index=True)
     sizes = rows["content"].map(len).to_numpy()
     tray = np.cumsum(sizes) // TRAY
-    last = np.r_[rows["file"].to_numpy()[1:] != rows["file"].to_numpy()[:-1], True]
+    last = np.r_[rows["key"].to_numpy()[1:] != rows["key"].to_numpy()[:-1], True]
     tray = np.r_[0, np.maximum.accumulate(np.where(last, tray, 0))[:-1]]  # changes between files only
     for group in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(tray)) + 1):
         ends = np.cumsum(sizes[group])
@@ -184,52 +184,63 @@ def _repeats_in_files(rows: pd.DataFrame, min_length: int) -> Iterator[pd.DataFr
         # Repeats in a segment overlap, as it is shorter than two of them: one span covers all.
         found = np.flatnonzero(high)
         where = rows.iloc[group[found]]
-        shift = where["offset"].to_numpy() - begins[found]
         yield pd.DataFrame(
             {
                 "key": where["key"].to_numpy(),
                 "segment": where["segment"].to_numpy(),
-                "low": low[found] + shift,
-                "high": high[found] + shift,
+                "low": low[found] - begins[found],
+                "high": high[found] - begins[found],
             }
         )
 
 
-def segment_contents(docs: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:
-    """The bytes of ``wanted`` segments: ``file, key, segment, offset, content``.
-
-    A gram with very many different segments is in a widespread passage.  Its
-    windows are split by where the gram lies in them, and filed by all the bytes
-    that the windows of a class share, so that its segments spread over many files.
-    """
+def _read_segments(docs: DataFrame, wanted: DataFrame, read, schema: str) -> DataFrame:
+    """The rows that ``read(key, segment, content)`` gives for the bytes of each wanted segment."""
     lists = wanted.groupBy(F.col("row_key").alias("_row")).agg(
-        F.collect_list(F.struct("key", "segment", "first", "windows", "hot")).alias("wanted")
+        F.collect_list(F.struct("key", "segment", "first", "size")).alias("wanted")
     )
+    columns = [field.split()[0] for field in schema.split(", ")]
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text, segments in zip(batch["text"], batch["wanted"]):
                 raw = text.encode()
                 for s in segments:
-                    key, segment, first, windows = s["key"], s["segment"], s["first"], s["windows"]
-                    if not s["hot"]:
-                        rows.append((key, key, segment, 0, raw[first : first + windows + min_length - 1]))
-                        continue
-                    part = raw[first : first + windows + min_length - 1]
-                    at = int(_segments(np.frombuffer(part, np.uint8), min_length)[3][0])
-                    step = -(-(min_length - GRAM + 1) // CLASSES)
-                    for low in range(0, min_length - GRAM + 1, step):  # bytes before the gram
-                        a, b = max(0, at - low - step + 1), min(windows - 1, at - low)
-                        if a <= b:
-                            shared = part[at - low : at - low - step + 1 + min_length]
-                            file = xxhash.xxh3_64_intdigest(shared, low + 1) - (1 << 63)
-                            rows.append((file, key, segment, a, part[a : b + min_length]))
-            yield pd.DataFrame(rows, columns=["file", "key", "segment", "offset", "content"])
-
-    return docs.join(lists, F.col("row_key") == F.col("_row")).select("text", "wanted").mapInPandas(
-        read, "file long, key long, segment long, offset long, content binary"
+                    rows += read(s["key"], s["segment"], raw[s["first"] : s["first"] + s["size"]])
+                if len(rows) >= 100_000:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
+
+    return docs.join(lists, F.col("row_key") == F.col("_row")).select("text", "wanted").mapInPandas(cut, schema)
+
+
+def segment_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bytes of ``wanted`` segments: ``key, segment, content``."""
+    return _read_segments(docs, wanted, lambda *row: [row], "key long, segment long, content binary")
+
+
+def counted_repeats(docs: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:
+    """The repeated spans of ``wanted`` segments, by counts: ``key, segment, low, high``.
+
+    Each window is a row of hashes, so a passage in any number of documents is summed
+    up before it is shuffled.  Windows of a segment overlap: one span covers all that
+    are repeated.
+    """
+
+    def windows(key: int, segment: int, content: bytes) -> list[tuple[int, int, int, int]]:
+        digest, view = xxhash.xxh3_64_intdigest, memoryview(content)
+        return [(key, segment, at, digest(view[at : at + min_length]) - (1 << 63)) for at in range(len(content) - min_length + 1)]
+
+    # Stored before they are joined, as the counts of grams are.
+    hashed = stored(_read_segments(docs, wanted, windows, "key long, segment long, at long, window long"), "windows")
+    common = stored(
+        hashed.groupBy(F.col("key").alias("_key"), F.col("window").alias("_window")).agg(F.count(F.lit(1)).alias("n")).where("n > 1"),
+        "common-windows",
     )
+    repeated = hashed.join(common, (F.col("key") == F.col("_key")) & (F.col("window") == F.col("_window")), "left_semi")
+    return repeated.groupBy("key", "segment").agg(F.min("at").alias("low"), (F.max("at") + min_length).alias("high"))
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -266,7 +277,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, id_col: str = "doc_id
     copied = distinct.where("n > 1").select(
         "key", "segment", F.lit(0).cast("long").alias("low"), (F.col("windows") + min_length - 1).cast("long").alias("high")
     )
-    wanted = distinct.join(files, F.col("key") == F.col("_key")).withColumn("hot", F.col("segments") > HOT_SEGMENTS)
+    wanted = distinct.withColumn("size", F.col("windows") + (min_length - 1)).join(files, F.col("key") == F.col("_key"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
@@ -274,10 +285,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, id_col: str = "doc_id
             yield from _repeats_in_files(pd.concat(parts, ignore_index=True), min_length)
 
     found = (
-        segment_contents(rows, wanted, min_length)
-        .repartition("file")
+        segment_contents(long_rows, wanted.where(F.col("segments") <= HOT_SEGMENTS))
+        .repartition("key")
         .mapInPandas(search, "key long, segment long, low long, high long")
     )
+    crowded = wanted.where(F.col("segments") > HOT_SEGMENTS)
+    if not files.where(F.col("segments") > HOT_SEGMENTS).isEmpty():
+        found = found.unionByName(counted_repeats(long_rows, crowded, min_length))
     spans = copied.unionByName(found).select(F.col("key").alias("_key"), F.col("segment").alias("_segment"), "low", "high")
     cuts = (
         shared.join(spans, (F.col("key") == F.col("_key")) & (F.col("segment") == F.col("_segment")))
