@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 
 from ridewise.llm.common import stored
 
-# Titles that tell the gender of the name after them.
-FEMALE_TITLES = ("Mrs.", "Ms.", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra.", "Госпожа", "Κυρία")
-MALE_TITLES = ("Mr.", "Herr", "Monsieur", "Señor", "Sr.", "Господин", "Κύριος")
-
-# Syllables of invented names, and what ends a woman's, a man's and a family name.
+# Titles before a name, with or without a full stop; most tell the gender.
+FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία")
+MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος")
+OTHER_TITLES = ("Dr", "Prof", "Professor", "Doctor")
+TITLES = FEMALE_TITLES + MALE_TITLES + OTHER_TITLES
+NAMES = ("family", "female", "given", "male")  # kinds of names; "given" is a first name of unknown gender
+
+# Syllables of invented names, and what ends a woman's, a man's, a family and any first name.
 SYLLABLES = {
-    "latin": ("ba be da do fe ga ka ke la li ma mo ne ra ro so".split(), ("lina", "rin", "ker")),
-    "cyrillic": ("ба бе да до фе га ка ке ла ли ма мо не ра ро со".split(), ("лина", "рин", "енко")),
-    "greek": ("βα βε δα δο φε γα κα κε λα λι μα μο νε ρα ρο σο".split(), ("λινα", "ρινος", "ιδης")),
+    "latin": ("ba be da do fe ga ka ke la li ma mo ne ra ro so".split(), ("lina", "rin", "ker", "mi")),
+    "cyrillic": ("ба бе да до фе га ка ке ла ли ма мо не ра ро со".split(), ("лина", "рин", "енко", "ми")),
+    "greek": ("βα βε δα δο φε γα κα κε λα λι μα μο νε ρα ρο σο".split(), ("λινα", "ρινος", "ιδης", "μι")),
 }
 
+REST = r"(?:\p{L}|['-](?!s(?!\p{L}))(?=\p{L}))+"  # of a name after its capital
+
 # What is looked for; the first pattern that matches an entity whole names its kind.
 PATTERNS = {
     "email": r"(?<![\p{L}\d_.%+-])[\p{L}\d_.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -31,7 +36,8 @@ PATTERNS = {
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}\d{0,3}(?!\d)",
     "iban": r"(?<![A-Z\d])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?![A-Z\d])",
     "secret": r"(?<![A-Za-z\d])(?:(?=[A-Fa-f]*\d)[A-Fa-f\d]{32,64}|AKIA[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36,}|sk-[A-Za-z\d]{20,})(?![A-Za-z\d])",
-    "name": "(?:" + "|".join(t.replace(".", r"\.") for t in FEMALE_TITLES + MALE_TITLES) + r")(?: \p{Lu}[\p{L}'-]+){1,2}",
+    # A name ends before a genitive 's.
+    "name": rf"(?=[{''.join(sorted({t[0] for t in TITLES}))}])(?<!\p{{L}})(?:(?:{'|'.join(TITLES)})\.? )++\p{{Lu}}{REST}(?: \p{{Lu}}{REST})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 PARTS = "array<struct<kind:string,value:string>>"
@@ -43,11 +49,14 @@ def parts_of(entity: Column) -> Column:
     for name in reversed(list(PATTERNS)[:-1]):
         kind = F.when(entity.rlike(rf"\A(?:{PATTERNS[name]})\z"), name).otherwise(kind)
     words = F.split(entity, " ")
-    gender = F.when(F.element_at(words, 1).isin(*FEMALE_TITLES), "female").otherwise("male")
+    bare = F.transform(words, lambda word: F.rtrim(word, F.lit(".")))
+    has = lambda titles: F.arrays_overlap(bare, F.array(*map(F.lit, titles)))
+    gender = F.when(has(FEMALE_TITLES), "female").when(has(MALE_TITLES), "male").otherwise("given")
     named = F.transform(
         words,
         lambda word, i: F.struct(
-            F.when(i == 0, "title").when(i == F.size(words) - 1, "family").otherwise(gender).alias("kind"), word.alias("value")
+            F.when(i == F.size(words) - 1, "family").when(F.get(bare, i).isin(*TITLES), "title").otherwise(gender).alias("kind"),
+            word.alias("value"),
         ),
     ).cast(PARTS)
     whole = F.array(F.struct(kind.alias("kind"), entity.alias("value"))).cast(PARTS)
@@ -81,7 +90,7 @@ def _name(value: Column, kind: Column, seed: Column, attempt: Column) -> Column:
     for letters, (syllables, endings) in SYLLABLES.items():
         parts = F.array(*map(F.lit, syllables))
         stem = F.array_join(F.transform(F.sequence(F.lit(1), attempt + 2), lambda i: F.get(parts, _draw(seed, i * 3, len(syllables)))), "")
-        ending = F.when(kind == "female", endings[0]).when(kind == "male", endings[1]).otherwise(endings[2])
+        ending = F.when(kind == "female", endings[0]).when(kind == "male", endings[1]).when(kind == "given", endings[3]).otherwise(endings[2])
         name = F.when(script == letters, F.initcap(F.concat(stem, ending))).otherwise(name)
     return F.when((value == F.upper(value)) & (F.length(value) > 1), F.upper(name)).otherwise(name)
 
@@ -99,7 +108,7 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
         .when(kind == "email", address)
         .when(kind == "ip", octets)
         .when(kind == "phone", phone)
-        .when(kind.isin("female", "male", "family"), _name(value, kind, seed, attempt))
+        .when(kind.isin(*NAMES), _name(value, kind, seed, attempt))
         .otherwise(_same_format(value, seed))
     )
 
@@ -131,13 +140,27 @@ def surrogate_table(entities: DataFrame, key: str, attempts: int = 20) -> DataFr
     raise ValueError(f"no distinct surrogates after {attempts} attempts")
 
 
+def _one_per_first_name(table: DataFrame) -> DataFrame:
+    """``table`` where a first name of unknown gender is replaced as where its gender is told."""
+    told = F.min(F.when(F.col("kind").isin("female", "male"), F.col("surrogate"))).over(Window.partitionBy("value"))
+    return table.withColumn("surrogate", F.when(F.col("kind") == "given", F.coalesce(told, "surrogate")).otherwise(F.col("surrogate")))
+
+
+def _mentions(names: Column) -> Column:
+    """A pattern of the whole words that are one of ``names``, the longest first; null without names."""
+    longest = F.reverse(F.array_sort(F.transform(names, lambda n: F.struct(F.length(n["value"]), n["value"].alias("value")))))
+    return F.when(F.size(names) > 0, F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(longest["value"], "|"), F.lit(r")(?!\p{L})")))
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, text, n_replaced``.
 
     ``key`` is a secret; the same key gives the same replacements in later runs,
     as far as no clash forces another draw.  E-mail and IP addresses, phone, card,
     account and social security numbers, access keys and names after a title are
-    replaced; titles, separators, lengths, capitals and endings of addresses stay.
+    replaced, and so is every other mention of such a name in the same document, even
+    as a common word with a capital.  Titles, separators, lengths, capitals and
+    endings of addresses stay.
     A null text stays null with no replacement; rows repeated in full are treated
     alike.  Other columns are ignored.
     """
@@ -149,20 +172,43 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         .select("row_key", "place", "part", "p.kind", "p.value"),
         "personal-data",
     )
-    table = surrogate_table(found.select("kind", "value"), key)
+    table = _one_per_first_name(surrogate_table(found.select("kind", "value"), key))
+    name = F.when(F.col("kind").isin(*NAMES), F.struct("kind", "value", "surrogate"))
     replaced = (
         found.join(table, ["kind", "value"])
         .groupBy("row_key", "place")
-        .agg(F.array_join(F.array_sort(F.collect_list(F.struct("part", "surrogate")))["surrogate"], " ").alias("surrogate"))
+        .agg(
+            F.array_join(F.array_sort(F.collect_list(F.struct("part", "surrogate")))["surrogate"], " ").alias("surrogate"),
+            F.collect_list(name).alias("names"),
+        )
         .groupBy(F.col("row_key").alias("_key"))
-        .agg(F.array_sort(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias("surrogates"))
+        .agg(
+            F.array_sort(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias("surrogates"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"),
+        )
+        .withColumn("mentions", _mentions(F.col("names")))
+    )
+    joined = rows.join(replaced, F.col("row_key") == F.col("_key"), "left").withColumn(
+        "between", F.when(F.col("surrogates").isNotNull(), F.split("text", ANY, -1))
+    )
+
+    def renamed(kept: Column) -> Column:
+        new = F.transform(
+            F.regexp_extract_all(kept, F.col("mentions"), F.lit(0)),
+            lambda word: F.get(F.filter("names", lambda n: n["value"] == word), F.lit(0))["surrogate"],
+        )
+        rest = F.split(kept, F.col("mentions"), -1)
+        return F.array_join(F.flatten(F.zip_with(rest, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+
+    again = F.aggregate(
+        "between", F.lit(0), lambda n, kept: n + F.size(F.regexp_extract_all(kept, F.col("mentions"), F.lit(0)))
     )
-    between = F.split("text", ANY, -1)
+    between = F.when(F.col("mentions").isNull(), F.col("between")).otherwise(F.transform("between", renamed))
     rebuilt = F.array_join(
         F.flatten(F.zip_with(between, "surrogates", lambda kept, new: F.array(kept, F.coalesce(new, F.lit(""))))), ""
     )
-    return rows.join(replaced, F.col("row_key") == F.col("_key"), "left").select(
+    return joined.select(
         "doc_id",
         F.when(F.col("surrogates").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),
-        F.coalesce(F.size("surrogates"), F.lit(0)).cast("long").alias("n_replaced"),
+        (F.coalesce(F.size("surrogates"), F.lit(0)) + F.when(F.col("mentions").isNull(), 0).otherwise(again)).cast("long").alias("n_replaced"),
     )

@@ -215,6 +215,23 @@ def test_surrogates(spark, nothing):
     assert surrogates.replace_personal_data(nothing, "secret").count() == 0
 
 
+def test_names_are_replaced_wherever_they_stand(spark):
+    """All names are made up for this test."""
+    texts = [
+        "Mr. John Smith called. Smith paid, John's wife too; Smithson and smith did not.",
+        "Dr. John Smith met Prof. Dr. Berg-Olsen and Mrs Smith's son. Berg-Olsen left.",
+        "Smith is nobody here.",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: r for r in surrogates.replace_personal_data(rows, "secret").collect()}
+    first = re.fullmatch(r"Mr\. (\w+) (\w+) called\. (\w+) paid, (\w+)'s wife too; Smithson and smith did not\.", got[0]["text"])
+    second = re.fullmatch(r"Dr\. (\w+) (\w+) met Prof\. Dr\. (\w+) and Mrs (\w+)'s son\. (\w+) left\.", got[1]["text"])
+    john, smith, berg = first[1], first[2], second[3]
+    assert len({john, smith, berg, "John", "Smith", "Berg-Olsen"}) == 6
+    assert first.groups() == (john, smith, smith, john) and second.groups() == (john, smith, berg, smith, berg)
+    assert [got[i]["n_replaced"] for i in range(3)] == [3, 4, 0] and got[2]["text"] == texts[2]
+
+
 def test_surrogates_stay_distinct(spark):
     names = spark.range(20000).select(F.lit("family").alias("kind"), F.concat(F.lit("Q"), F.col("id").cast("string")).alias("value"))
     table = surrogates.surrogate_table(names, "secret")
