@@ -149,17 +149,20 @@ def sample_texts(
 ) -> dict[str, str]:
     """A bounded training text per language, chosen by a hash of the texts.
 
-    ``documents`` texts of each language, ``chars`` characters from the middle of
-    each: 19,200 characters a language, which is what the automata hold.
+    ``documents`` different passages of each language, ``chars`` characters from the
+    middle of a text each: 19,200 characters a language, which is what the automata
+    hold.  Copies count once.  The hashes are chosen first, so only the passages
+    chosen are shuffled.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     middle = F.greatest(F.lit(1), ((F.length(text_col) - chars) / 2).cast("int"))
-    cut = rows.select(
-        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("draw"), F.substring(F.col(text_col), middle, F.lit(chars)).alias("text")
+    cut = rows.select(F.col(lang_col).alias("lang"), F.substring(F.col(text_col), middle, F.lit(chars)).alias("text")).withColumn(
+        "draw", F.xxhash64("text")
     )
-    ranked = cut.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).where(F.col("n") <= documents)
+    numbered = cut.select("lang", "draw").distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    chosen = cut.join(F.broadcast(numbered.where(F.col("n") <= documents)), ["lang", "draw"]).select("lang", "n", "text").distinct()
     texts: dict[str, list[str]] = {}
-    for row in ranked.orderBy("lang", "n").collect():
+    for row in chosen.orderBy("lang", "n").collect():
         texts.setdefault(row["lang"], []).append(row["text"])
     return {lang: " ".join(parts) for lang, parts in texts.items()}
 

@@ -175,6 +175,13 @@ def test_languages(docs, rows, nothing):
     assert language_id.identify_language(nothing).count() == 0
 
 
+def test_copies_take_one_place_in_a_sample(spark):
+    """Made-up texts, each of which is copied many times."""
+    rows = [(f"text {i % 60}", "en") for i in range(6000)]
+    sample = language_id.sample_texts(spark.createDataFrame(rows, "text string, lang string"))["en"]
+    assert len(set(re.findall(r"text \d+", sample))) == len(re.findall("text", sample)) == 48
+
+
 def test_automaton_reads_every_substring():
     codes = [2, 3, 2, 2, 3, 4, 2]
     moves = language_id.suffix_automaton(codes)
