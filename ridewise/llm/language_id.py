@@ -204,6 +204,11 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_unidentified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` without the documents whose language cannot be told."""
+    """``docs`` without the documents whose language cannot be told.
+
+    If nothing is labelled, no language can be ruled out: only texts without letters go.
+    """
     model = learn_languages(docs, id_col, text_col, lang_col)
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     return docs.where(language_of(F.col(text_col), model, docs)["lang_pred"] != UNKNOWN)

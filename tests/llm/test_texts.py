@@ -175,6 +175,12 @@ def test_languages(docs, rows, nothing):
     assert language_id.identify_language(nothing).count() == 0
 
 
+def test_unlabelled_documents_stay(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = {r["doc_id"] for r in language_id.drop_unidentified(unlabelled).collect()}
+    assert {r["doc_id"] for r in docs.collect()} - left == {108, 109, 110, 111}  # null, empty, blank, no letter
+
+
 def test_copies_take_one_place_in_a_sample(spark):
     """Made-up texts, each of which is copied many times."""
     rows = [(f"text {i % 60}", "en") for i in range(6000)]
