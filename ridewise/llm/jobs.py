@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from ridewise.llm import (
     exact_dedup,
+    filter_audit,
     language_id,
+    length_buckets,
     mixing,
     packing,
+    phrases,
     quality,
     repeats,
     sharding,
@@ -102,3 +105,28 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, told from its text."""
     return language_id.identify_language(documents(spark, tables_dir))
+
+
+def length_bucketed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens in sequences of power-of-two length, at most 1,024, with checksums."""
+    pieces = length_buckets.bucket_documents(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+    return pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        F.lit(0).cast("long").alias("offset"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove per language, for every order of applying them."""
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    return filter_audit.audit_filters(filter_audit.mark_failures(documents(spark, tables_dir), labels), "ABCDE")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language."""
+    return phrases.mine_phrases(documents(spark, tables_dir))
