@@ -8,9 +8,9 @@ form a bucket, from which a trainer draws batches of even shape.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from ridewise.llm.byte_letters import LETTERS
 from ridewise.llm.token_counts import PRE_TOKEN
 from ridewise.sources.storage import run_dir
 
+HELD_TOKENS = 1 << 20  # in a task's memory, beyond those of one document
+
 _encoders: dict[str, "TokenIds"] = {}
 
 
@@ -46,14 +48,13 @@ class TokenIds:
         }
         self.encoder = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
 
-    def ids(self, text: str) -> np.ndarray:
-        """The ids of a text as unsigned 32-bit numbers."""
+    def ids(self, text: str) -> list[int]:
         if not any(s in text for s in self.special):
             try:
-                return self.encoder.encode_to_numpy(text, disallowed_special=())
+                return self.encoder.encode_ordinary(text)
             except ValueError:  # a run of characters that is too long for it
                 pass
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.library.encode(text, add_special_tokens=False).ids
 
 
 def binary_lengths(tokens: int, capacity: int) -> list[int]:
@@ -65,32 +66,31 @@ def binary_lengths(tokens: int, capacity: int) -> list[int]:
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """One row per piece: ``doc_id, start, length, doc_tokens, ids`` (little-endian 32-bit)."""
 
+    def table(batch: pa.RecordBatch, pieces: list[tuple]) -> pa.RecordBatch:
+        rows, *columns = zip(*pieces)
+        kinds = pa.int64(), pa.int64(), pa.int64(), pa.binary()
+        ids = batch.column("doc_id").take(pa.array(rows, pa.int64()))
+        return pa.RecordBatch.from_arrays([ids, *map(pa.array, columns, kinds)], ["doc_id", "start", "length", "doc_tokens", "ids"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_file not in _encoders:
             _encoders[tokenizer_file] = TokenIds(tokenizer_file)
         encoder = _encoders[tokenizer_file]
         for batch in batches:
-            rows, starts, lengths, totals, parts = [], [], [], [], []
+            pieces, held = [], 0
             for row, text in enumerate(batch.column("text")):
-                ids = np.append(encoder.ids(text.as_py() or ""), end_id).astype("<u4").tobytes()
-                total, at = len(ids) // 4, 0
-                for length in binary_lengths(total, capacity):
-                    rows.append(row)
-                    starts.append(at)
-                    lengths.append(length)
-                    totals.append(total)
-                    parts.append(ids[4 * at : 4 * (at + length)])
+                ids = array("I", encoder.ids(text.as_py() or ""))
+                ids.append(end_id)
+                at = 0
+                for length in binary_lengths(len(ids), capacity):
+                    pieces.append((row, at, length, len(ids), ids[at : at + length].tobytes()))
                     at += length
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(rows, pa.int64())),
-                    pa.array(starts, pa.int64()),
-                    pa.array(lengths, pa.int64()),
-                    pa.array(totals, pa.int64()),
-                    pa.array(parts, pa.binary()),
-                ],
-                ["doc_id", "start", "length", "doc_tokens", "ids"],
-            )
+                held += len(ids)
+                if held > HELD_TOKENS:
+                    yield table(batch, pieces)
+                    pieces, held = [], 0
+            if pieces:
+                yield table(batch, pieces)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -125,6 +125,7 @@ def bucket_documents(
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     pieces = cut_documents(texts, tokenizer_file, capacity, end_id).withColumn("sequence_id", F.monotonically_increasing_id())
     folder = folder or run_dir(spark, "llm", "length-buckets")
-    pieces.write.partitionBy("length").parquet(folder)
+    # Ids of a sequence do not repeat as a whole, so Parquet need not look for equal ones.
+    pieces.write.option("parquet.enable.dictionary", "false").partitionBy("length").parquet(folder)
     return spark.read.schema(pieces.schema).parquet(folder).select(*pieces.columns)
 

@@ -1,21 +1,21 @@
 """Find collocations: phrases whose words stand together more often than by chance.
 
-Phrases are counted one length at a time, so that only those whose parts are
-frequent are counted at all.  Each task counts in a trie with bounded memory and
-writes what it has in sorted runs; Spark deals ranges of phrases to tasks, which
-merge the runs.
+Most phrases of a corpus are rare.  Sums of their hash codes, taken one length at a
+time, tell which can be frequent at all.  Only those are then counted word by word:
+each task counts in a trie with bounded memory and writes sorted runs, and Spark
+deals ranges of phrases to tasks, which merge the runs.
 """
 
 from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewise.llm.common import stored
@@ -26,7 +26,9 @@ FOLD = bytes.maketrans(
     string.ascii_uppercase.encode() + PIECE_ENDS, string.ascii_lowercase.encode() + BREAK * len(PIECE_ENDS)
 )
 CHUNK = 1 << 22  # characters of text taken at once
+CACHE_ENTRIES = 500_000
 SMALLEST_MAP, LARGEST_MAP = 15, 27  # bits in a position; the largest map takes 16 MB
+END = -1  # in place of a word where a phrase ends at a branch
 TURN = 11  # bits by which a phrase's code is turned before the next word
 
 
@@ -52,7 +54,7 @@ class PhraseTrie:
     def add(self, phrase: tuple[int, ...], n: int) -> None:
         above, table, depth = None, self.root, 0
         while type(table) is Branch:
-            above, table, depth = table, table[phrase[depth]], depth + 1
+            above, table, depth = table, table[phrase[depth] if depth < len(phrase) else END], depth + 1
         rest = phrase[depth:]
         if rest in table:
             table[rest] += n
@@ -61,8 +63,8 @@ class PhraseTrie:
         self.entries += 1
         if len(table) > self.burst and len(rest) > 1:
             branch = Branch()
-            for (word, *more), count in table.items():
-                branch[word][tuple(more)] = count
+            for held, count in table.items():
+                branch[held[0] if held else END][held[1:]] = count
             if above is None:
                 self.root = branch
             else:
@@ -87,7 +89,7 @@ class PhraseTrie:
 def _walk(table: dict, path: tuple[int, ...]) -> Iterator[tuple[tuple[int, ...], int]]:
     if type(table) is Branch:
         for word, below in table.items():
-            yield from _walk(below, (*path, word))
+            yield from _walk(below, path if word == END else (*path, word))
     else:
         for rest, n in table.items():
             yield path + rest, n
@@ -100,132 +102,147 @@ class FrequentMap:
     have been counted.
     """
 
-    def __init__(self, bits: int, words: np.ndarray):
-        self.mask, self.words = np.uint64((1 << bits) - 1), words
-
-    def __contains__(self, code: int) -> bool:
-        at = code & int(self.mask)
-        return bool(self.words[at >> 3] >> (at & 7) & 1)
+    def __init__(self, bits: int, held: np.ndarray):
+        self.mask, self.held = np.uint64((1 << bits) - 1), held
 
     def has(self, codes: np.ndarray) -> np.ndarray:
         at = codes & self.mask
-        return (self.words[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        return (self.held[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-class Words(dict):
-    """Ids of one language's words, given when first met; 0 for a break or a rare word."""
+class WordCodes(dict):
+    """64-bit codes of one language's words; 0 for a break."""
 
-    def __init__(self, lang: str, names: list[tuple[str, bytes]], codes: list[int], frequent: FrequentMap | None):
+    def __init__(self, lang: str):
         super().__init__({BREAK: 0})
-        self.lang, self.names, self.codes, self.frequent = lang, names, codes, frequent
         self.seed = xxhash.xxh64_intdigest(lang.encode(), 42)
 
     def __missing__(self, word: bytes) -> int:
-        code = xxhash.xxh64_intdigest(word, self.seed)
-        if self.frequent is None or code in self.frequent:
-            self.names.append((self.lang, word))
-            self.codes.append(code)
-            self[word] = len(self.names) - 1
-        else:
-            self[word] = 0
-        return self[word]
+        if len(self) > CACHE_ENTRIES:
+            self.clear()
+            self[BREAK] = 0
+        self[word] = code = xxhash.xxh64_intdigest(word, self.seed) or 1
+        return code
 
 
-def phrase_codes(words: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit code of every phrase of ``size`` words, from the codes of all words."""
-    n = len(words) - size + 1
-    code = np.zeros(max(n, 0), np.uint64)
-    for i in range(size if n > 0 else 0):
-        code = (code << np.uint64(TURN) | code >> np.uint64(64 - TURN)) ^ words[i : i + n]
-    return code
+class WordIds(dict):
+    """Numbers of one language's words, in the order in which a task meets them."""
 
+    def __init__(self, lang: str, names: list[tuple[str, bytes]]):
+        super().__init__()
+        self.lang, self.names = lang, names
 
-def phrase_code(lang: Column, phrase: Column) -> Column:
-    """The same code in Spark."""
-    return F.aggregate(
-        F.split(phrase, " "),
-        F.lit(0).cast("long"),
-        lambda code, word: F.shiftleft(code, TURN)
-        .bitwiseOR(F.shiftrightunsigned(code, 64 - TURN))
-        .bitwiseXOR(F.xxhash64(lang, word)),
-    )
-
+    def __missing__(self, word: bytes) -> int:
+        self[word] = len(self.names)
+        self.names.append((self.lang, word))
+        return self[word]
 
-def frequent_map(phrases: DataFrame) -> FrequentMap:
-    """The map of a table of frequent phrases (``lang, phrase``).
 
-    It grows with their number up to ``LARGEST_MAP``, that is 16 MB; beyond that it
-    lets more rare phrases pass, which costs time and changes no result.
-    """
-    bits = min(max(phrases.count().bit_length() + 6, SMALLEST_MAP), LARGEST_MAP)
-    at = phrase_code(F.col("lang"), F.col("phrase")).bitwiseAND(F.lit((1 << bits) - 1)) + 1
-    parts = phrases.select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part"))
-    words = np.zeros((1 << bits) // 8, np.uint8)
-    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bitmap")).collect():
-        at = (row["part"] - 1) * len(row["bitmap"])
-        words[at : at + len(row["bitmap"])] = np.frombuffer(row["bitmap"], np.uint8)
-    return FrequentMap(bits, words)
-
-
-def _chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
-    """The words of many texts, with breaks between pieces."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text or "")
-        size += len(held[-1])
-        if size > CHUNK:
-            yield ".".join(held).encode().translate(FOLD).replace(BREAK, b" . ").split()
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]]:
+    """The words of many texts of one language, with breaks between their pieces."""
+    for batch in batches:
+        for lang, group in batch.groupby("lang"):
             held, size = [], 0
-    yield ".".join(held).encode().translate(FOLD).replace(BREAK, b" . ").split()
+            for text in [*group["text"], None]:
+                if text:
+                    held.append(text)
+                    size += len(text)
+                if held and (text is None or size > CHUNK):
+                    yield lang, ".".join(held).encode().translate(FOLD).replace(BREAK, b" . ").split()
+                    held, size = [], 0
 
 
-def phrase_runs(
-    docs: DataFrame,
-    size: int,
-    words_map: FrequentMap | None,
-    parts_map: FrequentMap | None,
-    capacity: int = 500_000,
-    burst: int = 4096,
-) -> DataFrame:
-    """Counts of phrases of ``size`` words as each task found them: ``lang, phrase, n``.
+def phrase_codes(chunk: np.ndarray, maps: Sequence[FrequentMap], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of 1 to ``longest`` words: codes at each place, and where the phrase may be frequent.
 
-    ``words_map`` and ``parts_map`` tell the frequent words and the frequent phrases one
-    word shorter.  A task holds at most ``capacity`` phrases, beyond those of the text in
-    hand, and as many words; then it writes subtrees out, and goes on.
+    ``chunk`` has the words' codes.  A phrase may be frequent if no break is in it, both
+    of its parts one word shorter may be, and its own map, if there is one yet, has it.
+    """
+    codes, may = chunk, chunk != 0
+    for size in range(1, longest + 1):
+        if size > 1:
+            codes = (codes[:-1] << np.uint64(TURN) | codes[:-1] >> np.uint64(64 - TURN)) ^ chunk[size - 1 :]
+            may = may[:-1] & may[1:]
+        if size <= len(maps):
+            may = may & maps[size - 1].has(codes)
+        yield codes, may
+
+
+def next_map(docs: DataFrame, maps: Sequence[FrequentMap], min_count: int) -> FrequentMap | None:
+    """The map of the phrases one word longer than those of the last map; none if all are rare.
+
+    Tasks send codes and counts, two numbers per different phrase in 4 MB of text, and
+    Spark adds them up.  A code that reaches ``min_count`` gets its bit.  The map grows
+    with the number of such codes up to ``LARGEST_MAP``, that is 16 MB; beyond that it
+    lets more rare phrases pass, which costs time and changes no result.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(list(maps))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words: dict[str, WordCodes] = {}
+        for lang, chunk in _chunks(batches):
+            code_of = words.get(lang) or words.setdefault(lang, WordCodes(lang))
+            codes = np.fromiter(map(code_of.__getitem__, chunk), np.uint64, len(chunk))
+            *_, (codes, may) = phrase_codes(codes, known.value, len(known.value) + 1)
+            codes, n = np.unique(codes[may], return_counts=True)
+            yield pd.DataFrame({"code": codes.view(np.int64), "n": n})
+
+    counted = docs.mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    frequent = stored(counted.where(F.col("n") >= min_count).select("code"), "phrase-codes")
+    number = frequent.count()
+    if not number:
+        return None
+    bits = min(max(number.bit_length() + 6, SMALLEST_MAP), LARGEST_MAP)
+    at = F.col("code").bitwiseAND(F.lit((1 << bits) - 1)) + 1
+    parts = frequent.groupBy(F.bitmap_bucket_number(at).alias("part"))
+    held = np.zeros((1 << bits) // 8, np.uint8)
+    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bitmap")).collect():
+        first = (row["part"] - 1) * len(row["bitmap"])
+        held[first : first + len(row["bitmap"])] = np.frombuffer(row["bitmap"], np.uint8)
+    return FrequentMap(bits, held)
+
+
+def phrase_runs(docs: DataFrame, maps: Sequence[FrequentMap], capacity: int = 500_000, burst: int = 4096) -> DataFrame:
+    """Counts of the phrases that ``maps`` let pass, as each task found them: ``lang, phrase, words, n``.
+
+    ``maps`` has one for each length.  The empty phrase stands for all words of a language.
+    A task holds at most ``capacity`` phrases beyond those of the text in hand; then it
+    writes whole subtrees out until half is left, and goes on.
     """
-    maps = docs.sparkSession.sparkContext.broadcast((words_map, parts_map))
+    known = docs.sparkSession.sparkContext.broadcast(list(maps))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, parts = maps.value
-        trie, names, codes, langs = PhraseTrie(burst), [("", b"")], [0], {}
+        trie, names, words = PhraseTrie(burst), [], {}
+        ids: dict[str, WordIds] = {}
+        totals: Counter[str] = Counter()
 
         def runs(keep: int) -> Iterator[pd.DataFrame]:
             for run in trie.spill(keep):
-                rows = [(names[ids[0]][0], b" ".join(names[i][1] for i in ids).decode(), n) for ids, n in run]
-                yield pd.DataFrame(sorted(rows), columns=["lang", "phrase", "n"])
-
-        for batch in batches:
-            for lang, group in batch.groupby("lang"):
-                for chunk in _chunks(group["text"]):
-                    known = langs.get(lang) or langs.setdefault(lang, Words(lang, names, codes, frequent))
-                    ids = np.fromiter(map(known.__getitem__, chunk), np.int64, len(chunk))
-                    at = ids != 0
-                    for i in range(1, size):
-                        at = at[:-1] & (ids[i:] != 0)
-                    if parts is not None and size > 2:
-                        may = parts.has(phrase_codes(np.array(codes, np.uint64)[ids], size - 1))
-                        at = at & may[:-1] & may[1:]
-                    start = np.flatnonzero(at)
-                    for phrase, n in Counter(zip(*(ids[start + i].tolist() for i in range(size)))).items():
-                        trie.add(phrase, n)
-                    if trie.entries > capacity:
-                        yield from runs(capacity // 2)
-                    if sum(map(len, langs.values())) > capacity:  # the ids start anew
-                        yield from runs(0)
-                        names, codes, langs = [("", b"")], [0], {}
+                rows = [(names[path[0]][0], b" ".join(names[i][1] for i in path).decode(), len(path), n) for path, n in run]
+                yield pd.DataFrame(sorted(rows), columns=["lang", "phrase", "words", "n"])
+
+        for lang, chunk in _chunks(batches):
+            code_of = words.get(lang) or words.setdefault(lang, WordCodes(lang))
+            codes = np.fromiter(map(code_of.__getitem__, chunk), np.uint64, len(chunk))
+            totals[lang] += int(np.count_nonzero(codes))
+            found = [np.flatnonzero(may) for _, may in phrase_codes(codes, known.value, len(known.value))]
+            places = np.zeros(len(chunk), np.int64)
+            id_of = ids.get(lang) or ids.setdefault(lang, WordIds(lang, names))
+            frequent = map(chunk.__getitem__, found[0].tolist())
+            places[found[0]] = np.fromiter(map(id_of.__getitem__, frequent), np.int64, len(found[0]))
+            for size, at in enumerate(found, 1):
+                for path, n in Counter(zip(*(places[at + i].tolist() for i in range(size)))).items():
+                    trie.add(path, n)
+            if trie.entries > capacity:
+                yield from runs(capacity // 2)
+            if len(names) > capacity:  # ids start anew
+                yield from runs(0)
+                names.clear()
+                ids.clear()
         yield from runs(0)
+        yield pd.DataFrame([(lang, "", 0, n) for lang, n in totals.items()], columns=["lang", "phrase", "words", "n"])
 
-    return docs.select("lang", "text").mapInPandas(count, "lang string, phrase string, n long")
+    return docs.mapInPandas(count, "lang string, phrase string, words int, n long")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
@@ -235,24 +252,13 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[D
     ``lang, n``.  The runs of the tasks are dealt out by ranges of language and phrase,
     which Spark draws so that a frequent first word takes several tasks.
     """
-    found: list[DataFrame] = []
     maps: list[FrequentMap] = []
-    for size in range(1, max_words + 1):
-        runs = stored(phrase_runs(docs, size, *((maps[0], maps[-1]) if maps else (None, None))), f"phrase-runs-{size}")
-        if size == 1:
-            totals = stored(runs.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-words")
-        merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
-        found.append(
-            stored(merged.where(F.col("f") >= min_count).select("lang", "phrase", F.lit(size).alias("words"), "f"), "phrases")
-        )
-        if found[-1].isEmpty():
-            break
-        if size < max_words:
-            maps.append(frequent_map(found[-1]))
-    counts = found[0]
-    for longer in found[1:]:
-        counts = counts.unionByName(longer)
-    return counts, totals
+    while len(maps) < max_words and (longer := next_map(docs, maps, min_count)):
+        maps.append(longer)
+    runs = stored(phrase_runs(docs, maps or [FrequentMap(3, np.zeros(1, np.uint8))]), "phrase-runs")
+    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f"))
+    counts = stored(merged.where((F.col("f") >= min_count) | (F.col("words") == 0)), "phrases")
+    return counts.where("words > 0"), counts.where("words = 0").select("lang", F.col("f").alias("n"))
 
 
 def weakest_cuts(candidates: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:

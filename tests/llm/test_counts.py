@@ -38,7 +38,7 @@ def test_length_buckets_hold_every_token(spark, docs, rows, nothing):
 def test_long_runs_of_one_character():
     encoder = length_buckets.TokenIds(PATH)
     for text in ("a" * 50_000, " " * 50_000 + "x", "!" * 50_000, "é" * 20_000):
-        assert encoder.ids(text).tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+        assert encoder.ids(text) == encoder.library.encode(text, add_special_tokens=False).ids
 
 
 def filter_cases():
