@@ -100,6 +100,23 @@ def mark_train(samples: DataFrame, fraction: float = DEFAULT_TRAIN_FRACTION) ->
     return samples.withColumn("is_train", position <= F.floor(size * F.lit(fraction)))
 
 
+def mark_parts(samples: DataFrame, percents: tuple[int, ...]) -> DataFrame:
+    """Add ``part``: 0 for the first ``percents[0]`` % of a station's samples by hour, 1 up to the next, and so on."""
+    position = F.row_number().over(Window.partitionBy(STATION).orderBy("hour_ts"))
+    size = F.count(F.lit(1)).over(Window.partitionBy(STATION))
+    part = F.lit(0)
+    for percent in percents:
+        part = part + (position > F.floor(size * percent / 100)).cast("int")
+    return samples.withColumn("part", part)
+
+
+def mark_weeks(samples: DataFrame) -> DataFrame:
+    """Add ``week_start``: the first day of the sample's seven-day span, counted from the earliest sample's day."""
+    first = F.lit(samples.agg(F.min("hour_ts").cast("date")).first()[0])
+    days = F.datediff(F.col("hour_ts").cast("date"), first)
+    return samples.withColumn("week_start", F.date_add(first, (days - days % 7).cast("int")).cast("timestamp_ntz"))
+
+
 def train_rows(marked: DataFrame) -> DataFrame:
     """The training samples of a marked sample table."""
     return marked.where("is_train").drop("is_train")

@@ -1,12 +1,13 @@
 """Next-hour demand forecasting with an MLlib regression forest.
 
 The forest predicts an hour's demand from the six previous lags.  Training
-input is hash-partitioned to a fixed number of partitions and sorted inside
-them, so a fixed seed gives the same forest on every run.
+input is hash-partitioned by its row count and sorted inside the partitions, so
+a fixed seed gives the same forest on every run.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -22,8 +23,8 @@ STATION = "start_station_name"
 DEFAULT_TREES = 50
 DEFAULT_DEPTH = 10
 DEFAULT_SEED = 42
-# One row per station and hour: a few hundred MB for years of a large city.
-DEFAULT_PARTITIONS = 32
+# Training rows to a partition; the number of rows alone decides how many there are.
+ROWS_PER_PARTITION = 25_000
 
 
 class NoTrainingRowsError(ValueError):
@@ -49,21 +50,22 @@ def fit_demand_model(
     num_trees: int = DEFAULT_TREES,
     max_depth: int = DEFAULT_DEPTH,
     seed: int = DEFAULT_SEED,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
     features: Sequence[str] = LAG_COLUMNS,
 ) -> RandomForestRegressionModel:
     """Fit a regression forest of ``features`` (by default the lags) predicting demand.
 
-    The training rows are hash-partitioned into ``partitions`` parts and
-    sorted within them, whatever the session's shuffle settings, so the same
-    input and seed give the same forest on any cluster.  Raises
+    The training rows are hash-partitioned into ``partitions`` parts (by default one
+    per 25,000 rows) and sorted within them, whatever the session's shuffle settings,
+    so the same input and seed give the same forest on any cluster.  Raises
     :class:`NoTrainingRowsError` when ``train`` is empty.
     """
-    if train.isEmpty():
+    rows = train.count()
+    if not rows:
         raise NoTrainingRowsError("no training rows: no station in scope has enough complete lag samples")
     order = [STATION, "hour_ts"] if "hour_ts" in train.columns else [STATION]
     order += [c for c in (*LAG_COLUMNS, "demand") if c in train.columns and c not in order]
-    stable = train.repartition(partitions, *order).sortWithinPartitions(*order)
+    stable = train.repartition(partitions or math.ceil(rows / ROWS_PER_PARTITION), *order).sortWithinPartitions(*order)
     # Node ids are cached between levels and up to 512 MB of split
     # statistics are gathered per pass: fewer passes over the samples, same
     # forest.  Cached node ids are checkpointed into the shared folder.
@@ -113,6 +115,55 @@ def regression_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFr
     return predictions.groupBy(*by).agg(*metrics) if by else predictions.agg(*metrics)
 
 
+def predict_ahead(model: RandomForestRegressionModel, latest: DataFrame, steps: int) -> DataFrame:
+    """One row per station and hour ahead, 1 to ``steps``: the lags and the prediction.
+
+    ``latest`` has each station's ``forecast_hour`` and last observed demands as lags.
+    From the second hour on, earlier predictions stand in for demand not yet known.
+    All of a station's hours are predicted in its one row, so nothing is shuffled.
+    """
+    known = [f"_known_{k}" for k in range(len(LAG_COLUMNS), 0, -1)]  # oldest first
+    rows = latest.select(STATION, "forecast_hour", *(F.col(c).cast("double").alias(f"_known_{c[4:]}") for c in LAG_COLUMNS))
+    for _ in range(steps):
+        lags = VectorAssembler(inputCols=known[: -len(LAG_COLUMNS) - 1 : -1], outputCol="features")
+        answer = f"_known_{len(known) + 1}"
+        rows = model.transform(lags.transform(rows)).drop("features").withColumnRenamed("prediction", answer)
+        known.append(answer)
+    first = len(LAG_COLUMNS)
+    hours = [
+        F.struct(
+            F.lit(step).alias("step"),
+            *(F.col(known[first + step - 1 - k]).alias(f"lag_{k}") for k in range(1, first + 1)),
+            F.col(known[first + step - 1]).alias("prediction"),
+        )
+        for step in range(1, steps + 1)
+    ]
+    ahead = rows.select(STATION, "forecast_hour", F.explode(F.array(*hours)).alias("h"))
+    hour = F.col("forecast_hour") + F.make_dt_interval(hours=F.col("h.step") - 1)
+    return ahead.select(STATION, "h.step", hour.alias("forecast_hour"), *(f"h.{c}" for c in LAG_COLUMNS), "h.prediction")
+
+
+def error_margin(calibration: DataFrame, tenths: int = 9) -> float | None:
+    """The error that ``tenths`` in ten new forecasts should stay within; null with too few rows.
+
+    It is a rank among the absolute errors of ``calibration``, rows the forest was not
+    fitted on (split conformal prediction), so it assumes nothing about their distribution.
+    """
+    rows = calibration.count()
+    rank = -(-tenths * (rows + 1) // 10)
+    if rank > rows:
+        return None
+    at = (rank - 0.5) / rows
+    return calibration.agg(F.expr(f"percentile_disc({at!r}) WITHIN GROUP (ORDER BY abs(label - prediction))")).first()[0]
+
+
+def with_range(scored: DataFrame, margin: float | None) -> DataFrame:
+    """Add ``lower``, at least 0, and ``upper``: the prediction less and plus ``margin``."""
+    width = F.lit(margin).cast("double")
+    lower = F.when(width.isNotNull(), F.greatest(F.col("prediction") - width, F.lit(0.0)))
+    return scored.withColumn("lower", lower).withColumn("upper", F.col("prediction") + width)
+
+
 def prediction_preview(predictions: DataFrame, n: int = 20) -> DataFrame:
     """The first n ``(label, prediction)`` pairs by station, lags, then label."""
     order = [STATION, *LAG_COLUMNS, "label"]

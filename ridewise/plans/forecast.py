@@ -9,6 +9,9 @@ re-aggregating the rides.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,6 +189,58 @@ def next_hour_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     return scored.select(STATION, "forecast_hour", *LAG_COLUMNS, "prediction")
 
 
+def next_day_demand_forecast(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """Each target station's predicted demand for the 24 hours after its last ride.
+
+    The forest is fitted on all clock-hour samples of the target stations; beyond the
+    first hour it is fed its own predictions.
+    """
+    series = _target_series(spark, tables_dir, filled=True)
+    model = forecast.fit_demand_model(demand.lag_samples(series))
+    return forecast.predict_ahead(model, demand.latest_lags(series), hours)
+
+
+ROLLING_SCHEMA = "week_start timestamp_ntz, n_train bigint, n_test bigint, rmse double, r2 double"
+
+
+def rolling_forecast_evaluation(spark: SparkSession, tables_dir: str, at_once: int = 4) -> DataFrame:
+    """Accuracy of the target stations' forecast week by week, each from the weeks before it.
+
+    There is a forest for each week but the first, so their number depends on the length
+    of the history alone; ``at_once`` of them are fitted side by side.
+    """
+    samples = demand.lag_samples(_target_series(spark, tables_dir, filled=True))
+    weekly = _stored(spark, demand.mark_weeks(samples))
+    weeks = [r[0] for r in weekly.select("week_start").distinct().orderBy("week_start").collect()]
+
+    def evaluated(week: datetime) -> tuple:
+        train = weekly.where(F.col("week_start") < F.lit(week)).drop("week_start")
+        scored = forecast.predict_demand(forecast.fit_demand_model(train), weekly.where(F.col("week_start") == F.lit(week)))
+        metrics = forecast.regression_metrics(scored).first()
+        return week, train.count(), metrics["n_test"], metrics["rmse"], metrics["r2"]
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return spark.createDataFrame(list(pool.map(evaluated, weeks[1:])), ROLLING_SCHEMA)
+
+
+def demand_forecast_intervals(spark: SparkSession, tables_dir: str, show_share: bool = True) -> DataFrame:
+    """Target stations' forecast with a range meant to hold the true demand nine times in ten.
+
+    Of each station's samples the first 60 % fit the forest, the next 20 % show how far it
+    errs, and the rest is scored.  Prints the share of true demands inside their range when
+    ``show_share`` is set.  Fails with :class:`~ridewise.operators.forecast.NoTrainingRowsError`
+    without training rows.
+    """
+    parts = _stored(spark, demand.mark_parts(demand.lag_samples(_target_series(spark, tables_dir, filled=True)), (60, 80)))
+    model = forecast.fit_demand_model(parts.where("part = 0"))
+    margin = forecast.error_margin(forecast.predict_demand(model, parts.where("part = 1")))
+    ranged = forecast.with_range(forecast.predict_demand(model, parts.where("part = 2")), margin)
+    if show_share:
+        inside = F.avg(F.col("label").between(F.col("lower"), F.col("upper")).cast("double"))
+        ranged.agg(F.count(F.lit(1)).alias("forecasts"), inside.alias("share_inside")).show()
+    return ranged.select(STATION, "hour_ts", "label", "prediction", "lower", "upper")
+
+
 def demand_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the forest on all stations' training rows and save it for scoring.
 
