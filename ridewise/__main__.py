@@ -17,10 +17,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ridewise.plans import demand, durations, flows, forecast, live, load, quality, reports
+from ridewise.plans import daily, demand, durations, flows, forecast, live, load, quality, reports
 from ridewise.plans.tables import CLEAN_TABLE
 
-JOB_MODULES = (reports, durations, flows, quality, demand, forecast, load, live)
+JOB_MODULES = (reports, daily, durations, flows, quality, demand, forecast, load, live)
 
 
 def jobs() -> dict[str, object]:

@@ -42,3 +42,28 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder path under the shared folder for one run."""
     return "/".join([shared_dir(spark), "ridewise", *parts, uuid.uuid4().hex])
+
+
+def hadoop_files(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path as it takes it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop
+
+
+class OwnFolders:
+    """Folders that this session wrote, of which only the latest few are kept.
+
+    Folders of earlier sessions are never touched.
+    """
+
+    def __init__(self, keep: int):
+        self.keep = keep
+        self.written: dict[tuple[str, str], list[str]] = {}
+
+    def add(self, spark: SparkSession, name: str, path: str) -> None:
+        """Remember a new folder of ``name`` and remove those that it makes superfluous."""
+        own = self.written.setdefault((spark.sparkContext.applicationId, name), [])
+        own.append(path)
+        while len(own) > self.keep:
+            files, oldest = hadoop_files(spark, own.pop(0))
+            files.delete(oldest, True)

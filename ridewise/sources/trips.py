@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.schemas import RAW_TRIP_COLUMNS, RAW_TRIPS_SCHEMA
-from ridewise.sources.storage import run_dir
+from ridewise.sources.storage import OwnFolders, hadoop_files, run_dir, shared_dir
 
 # CSV dialect of the raw exports: comma separated, double quotes, backslash
 # escape, one header line per file.
@@ -18,6 +18,8 @@ RAW_CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+_versions = OwnFolders(keep=2)
+
 
 def _empty_times_as_text(raw: DataFrame) -> DataFrame:
     # A CSV reader that keeps empty fields as '' lets a ride with an empty
@@ -103,7 +105,10 @@ def write_trips(
 
     The rows go to a new folder under the shared one, and the table is pointed at it
     once they are all written: a failed write changes nothing, and whoever still
-    reads the rows before finds their files.  ``sort_by`` sorts rows inside
+    reads the rows before finds their files.  Of the versions that this session wrote,
+    the current one and the one before stay; older ones are removed, so a query on a
+    table has the time of one more load to finish.  :func:`unused_versions` lists what
+    earlier sessions left.  ``sort_by`` sorts rows inside
     each written file (no shuffle), so Parquet min/max statistics let later
     filters on those columns skip row groups; ``partition_by`` writes one
     folder per value (partition columns then come last in the table).
@@ -122,6 +127,15 @@ def write_trips(
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
     if partition_by:
         spark.catalog.recoverPartitions(table)
+    _versions.add(spark, table, path)
+
+
+def unused_versions(spark: SparkSession, table: str) -> list[str]:
+    """Folders with earlier versions of a written table, which may be removed once no query reads them."""
+    current = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    files, versions = hadoop_files(spark, f"{shared_dir(spark)}/ridewise/tables/{table}/*")
+    found = [status.getPath() for status in files.globStatus(versions) or []]
+    return sorted(path.toString() for path in found if path.getName() != current.rstrip("/").rsplit("/", 1)[-1])
 
 
 def _same_columns(a: DataFrame, b: DataFrame) -> bool:

@@ -35,7 +35,7 @@ def scratch():
     return tempfile.mkdtemp(prefix="ridewise-test-")
 
 
-TABLES = ("trips_raw", "station_events", "station_feed", "target_stations")
+TABLES = ("trips_raw", "station_events", "station_feed", "target_stations", "weather", "holidays")
 
 
 def duck(tables_dir):
