@@ -25,11 +25,12 @@ SYLLABLES = {
     "greek": ("βα βε δα δο φε γα κα κε λα λι μα μο νε ρα ρο σο".split(), ("λινα", "ρινος", "ιδης", "μι")),
 }
 
-REST = r"(?:\p{L}|['-](?!s(?!\p{L}))(?=\p{L}))+"  # of a name after its capital
+# Repeated groups give nothing back (++): Java's matcher would otherwise recurse once a letter.
+REST = r"(?:\p{L}|['-](?!s(?!\p{L}))(?=\p{L}))++"  # of a name after its capital
 
 # What is looked for; the first pattern that matches an entity whole names its kind.
 PATTERNS = {
-    "email": r"(?<![\p{L}\d_.%+-])[\p{L}\d_.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\p{L}\d_.%+-])[\p{L}\d_.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -40,6 +41,7 @@ PATTERNS = {
     "name": rf"(?=[{''.join(sorted({t[0] for t in TITLES}))}])(?<!\p{{L}})(?:(?:{'|'.join(TITLES)})\.? )++\p{{Lu}}{REST}(?: \p{{Lu}}{REST})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+COUNTRY = r"\A\+\d{1,3}(?=[ .(-])"  # of a phone number
 PARTS = "array<struct<kind:string,value:string>>"
 
 
@@ -63,6 +65,40 @@ def parts_of(entity: Column) -> Column:
     return F.when(kind == "name", named).otherwise(whole)
 
 
+def normal_form(kind: Column, value: Column) -> Column:
+    """What all spellings of one entity have in common: capitals and separators do not count."""
+    country = F.regexp_extract(value, COUNTRY, 0)
+    digits = F.regexp_replace(F.substring(value, F.length(country) + 1, F.length(value)), r"\D", "")
+    return (
+        F.when(kind.isin(*NAMES), F.initcap(F.lower(value)))
+        .when(kind == "email", F.lower(value))
+        .when(kind == "phone", F.concat_ws(" ", F.when(country != "", country), digits))
+        .when(kind.isin("card", "ssn", "iban"), F.regexp_replace(value, "[ -]", ""))
+        .otherwise(value)
+    )
+
+
+def _name_as_written(name: Column, new: Column) -> Column:
+    return F.when((name == F.upper(name)) & (F.length(name) > 1), F.upper(new)).otherwise(new)
+
+
+def as_written(kind: Column, written: Column, new: Column) -> Column:
+    """The surrogate of a normal form, with the capitals or separators of one mention."""
+    mark = "[^A-Za-z0-9]"
+    signs = F.regexp_replace(new, mark, "")
+
+    def sign(char: Column, i: Column) -> Column:
+        before = F.length(F.regexp_replace(F.substring(written, F.lit(1), i + 1), mark, ""))
+        return F.when(char.rlike(mark), char).otherwise(F.substring(signs, before, F.lit(1)))
+
+    spaced = F.array_join(F.transform(F.split(written, ""), sign), "")
+    return (
+        F.when(kind.isin(*NAMES), _name_as_written(written, new))
+        .when(kind.isin("phone", "card", "ssn", "iban"), spaced)
+        .otherwise(new)
+    )
+
+
 def _draw(seed: Column, i: Column | int, below: int) -> Column:
     """The ``i``-th number below ``below`` from a keyed hash in hex."""
     return F.conv(F.substring(seed, (F.lit(i) if isinstance(i, int) else i) % 60 + 1, F.lit(4)), 16, 10).cast("int") % below
@@ -92,16 +128,20 @@ def _name(value: Column, kind: Column, seed: Column, attempt: Column) -> Column:
         stem = F.array_join(F.transform(F.sequence(F.lit(1), attempt + 2), lambda i: F.get(parts, _draw(seed, i * 3, len(syllables)))), "")
         ending = F.when(kind == "female", endings[0]).when(kind == "male", endings[1]).when(kind == "given", endings[3]).otherwise(endings[2])
         name = F.when(script == letters, F.initcap(F.concat(stem, ending))).otherwise(name)
-    return F.when((value == F.upper(value)) & (F.length(value) > 1), F.upper(name)).otherwise(name)
+    return name
 
 
-def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
-    """The replacement that ``key`` gives to a value at its n-th attempt."""
-    seed = F.sha2(F.concat_ws("\n", F.lit(key), kind, value, attempt.cast("string")), 256)
+def seed_of(kind: Column, value: Column, key: str, attempt: Column) -> Column:
+    """The keyed hash from which a value's n-th surrogate is drawn."""
+    return F.sha2(F.concat_ws("\n", F.lit(key), kind, value, attempt.cast("string")), 256)
+
+
+def surrogate(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
+    """The replacement of a value.  ``seed`` is a column, so that it is not hashed anew for each letter."""
     octets = F.concat_ws(".", *((_draw(seed, 5 * i, 254) + 1).cast("string") for i in range(4)))
     ending = F.regexp_extract(value, r"\.[^.]+\z", 0)  # of an address
     address = F.concat(_same_format(F.regexp_replace(value, r"\.[^.]+\z", ""), seed), ending)
-    country = F.regexp_extract(value, r"\A\+\d{1,3}(?=[ .(-])", 0)
+    country = F.regexp_extract(value, COUNTRY, 0)
     phone = F.concat(country, _same_format(F.substring(value, F.length(country) + 1, F.length(value)), seed))
     return (
         F.when(kind == "title", value)
@@ -124,7 +164,8 @@ def surrogate_table(entities: DataFrame, key: str, attempts: int = 20) -> DataFr
     named = stored(entities.groupBy("kind", "value").agg(F.lit(0).alias("attempt")), "entities")
     real = named.where("kind <> 'title'").select(F.col("kind").alias("_kind"), F.col("value").alias("_value"))
     for _ in range(attempts):
-        drawn = named.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), key, F.col("attempt")))
+        seeded = named.withColumn("seed", seed_of(F.col("kind"), F.col("value"), key, F.col("attempt")))
+        drawn = seeded.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.col("seed"), F.col("attempt")))
         first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("attempt", "value"))
         taken = (F.col("kind") == F.col("_kind")) & (F.col("surrogate") == F.col("_value"))
         checked = stored(
@@ -159,7 +200,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     as far as no clash forces another draw.  E-mail and IP addresses, phone, card,
     account and social security numbers, access keys and names after a title are
     replaced, and so is every other mention of such a name in the same document, even
-    as a common word with a capital.  Titles, separators, lengths, capitals and
+    as a common word with a capital.  Spellings of one entity that differ in capitals or
+    separators get the same replacement, written the same way.  Titles, separators, lengths, capitals and
     endings of addresses stay.
     A null text stays null with no replacement; rows repeated in full are treated
     alike.  Other columns are ignored.
@@ -169,17 +211,23 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         rows.select("row_key", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "entity"))
         .distinct()
         .select("row_key", "place", F.posexplode(parts_of(F.col("entity"))).alias("part", "p"))
-        .select("row_key", "place", "part", "p.kind", "p.value"),
+        .select("row_key", "place", "part", "p.kind", F.col("p.value").alias("written"))
+        .withColumn("value", normal_form(F.col("kind"), F.col("written"))),
         "personal-data",
     )
     table = _one_per_first_name(surrogate_table(found.select("kind", "value"), key))
-    name = F.when(F.col("kind").isin(*NAMES), F.struct("kind", "value", "surrogate"))
+    forms = F.array_distinct(F.array("written", F.upper("written"), "value"))
+    name = F.when(
+        F.col("kind").isin(*NAMES),
+        F.transform(forms, lambda form: F.struct("kind", form.alias("value"), _name_as_written(form, F.col("new")).alias("surrogate"))),
+    )
     replaced = (
-        found.join(table, ["kind", "value"])
+        found.join(table.withColumnRenamed("surrogate", "new"), ["kind", "value"])
+        .withColumn("surrogate", as_written(F.col("kind"), F.col("written"), F.col("new")))
         .groupBy("row_key", "place")
         .agg(
             F.array_join(F.array_sort(F.collect_list(F.struct("part", "surrogate")))["surrogate"], " ").alias("surrogate"),
-            F.collect_list(name).alias("names"),
+            F.flatten(F.collect_list(name)).alias("names"),
         )
         .groupBy(F.col("row_key").alias("_key"))
         .agg(
