@@ -29,7 +29,7 @@ Bin = tuple[int, ...]
 class WordIds(dict):
     """Token ids (little-endian 32-bit) of words, encoded when first met.
 
-    The vocabulary drops white space and case, so a text's ids are those of its
+    The vocabulary drops white space, so a text's ids are those of its
     words one after the other.
     """
 
@@ -50,6 +50,8 @@ class WordIds(dict):
         head = word.rstrip(PUNCTUATION)
         if head and head != word and head[-1:].isalnum():  # punctuation after a letter or digit is encoded apart
             ids = self[head] + self[word[len(head) :]]
+        elif word.isascii() and not word.islower() and word.lower() != word:
+            ids = self[word.lower()]  # elsewhere a capital may combine with the mark after it
         else:
             ids = self._word(word.decode())
         self[word] = ids
@@ -67,8 +69,8 @@ class WordIds(dict):
 
     def ids(self, text: str | None) -> bytes:
         """All ids of a text; texts that hold a special token's string go whole."""
-        raw = (text or "").encode().lower()
-        if any(s in raw for s in self.special):
+        raw = (text or "").encode()
+        if any(s in raw.lower() for s in self.special):
             return self.encoded(text)
         return b"".join(map(self.__getitem__, raw.split()))
 
