@@ -111,19 +111,19 @@ def mix_documents(
         F.col("mix_source").alias("source"), F.col("mix_lang").alias("lang"), F.col("mix_topic").alias("topic"), F.col("mix_tokens").alias("tokens")
     )
     expected = stored(expected_copies(light, MARGINS, power, targets, budget), "mixing-copies").select(
-        F.col("source").alias("_s"), F.col("lang").alias("_l"), F.col("topic").alias("_t"), "weight", "copies"
+        F.col("source").alias("_s"), F.col("lang").alias("_l"), F.col("topic").alias("_t"), F.col("weight").alias("_weight"), F.col("copies").alias("_copies")
     )
     match = (
         F.col("mix_source").eqNullSafe(F.col("_s")) & F.col("mix_lang").eqNullSafe(F.col("_l")) & (F.col("mix_topic") == F.col("_t"))
     )
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    copies = F.when(F.col("mix_tokens") > 0, F.coalesce("copies", F.lit(0.0))).otherwise(F.lit(0.0))
+    copies = F.when(F.col("mix_tokens") > 0, F.coalesce("_copies", F.lit(0.0))).otherwise(F.lit(0.0))
     taken = (F.floor(copies) + (draw < copies - F.floor(copies)).cast("int")).cast("int")
     return marked.join(expected, match, "left").select(
         *docs.columns,
         "mix_topic",
         "mix_tokens",
-        F.col("weight").alias("mix_weight"),
+        F.col("_weight").alias("mix_weight"),
         F.least(copies, F.lit(1.0)).alias("mix_probability"),
         taken.alias("mix_copies"),
         (taken > 0).alias("mixed"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.llm.common import gapless_rank, stored
-from ridewise.sources.storage import run_dir
+from ridewise.sources.storage import hadoop_files, run_dir
 
 SLOTS = 4096
 
@@ -52,7 +52,7 @@ def assign_slots(sizes: DataFrame, shards: int, current: DataFrame | None = None
     Slots are taken from the largest to the smallest.  One without a shard goes to
     the lightest shard; one that has a shard moves there only if that leaves the
     two more even, so an edit moves few slots.  ``current`` is the map before, if
-    any; it may have fewer shards.  Slots without records have no row.  The fold
+    any; it may have fewer shards, or more, whose slots are then placed anew.  Slots without records have no row.  The fold
     runs over one array of slots, whose number is fixed whatever the corpus.
     """
     if current is None:
@@ -61,7 +61,7 @@ def assign_slots(sizes: DataFrame, shards: int, current: DataFrame | None = None
     else:
         old = current.select("virtual_slot", "shard")
         placed = sizes.join(old, "virtual_slot", "left").select(
-            "virtual_slot", "bytes", F.coalesce("shard", F.lit(-1)).alias("shard")
+            "virtual_slot", "bytes", F.when(F.col("shard") < shards, F.col("shard")).otherwise(-1).alias("shard")
         )
         version = F.lit(current.agg(F.max("version")).first()[0] + 1)
     slots = placed.agg(F.sort_array(F.collect_list(F.struct("bytes", "virtual_slot", "shard")), asc=False).alias("slots"))
@@ -107,7 +107,7 @@ def shard_documents(
     for the separator), ``text_crc32``, ``virtual_slot``, ``shard``, ``slot`` (the
     place in its shard, from 0 without gaps), ``map_version``.  A null text counts
     as empty; a repeated row takes a place of its own.  The slot map is stored in
-    ``map_folder``: a map found there is edited, not made anew.
+    ``map_folder``: a map found there is edited, and one is started where there is none.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -120,7 +120,10 @@ def shard_documents(
         ),
         "sharded-rows",
     )
-    before = None if map_folder is None else read_slot_map(spark, map_folder)
+    before = None
+    if map_folder is not None:
+        files, path = hadoop_files(spark, map_folder)
+        before = read_slot_map(spark, map_folder) if files.exists(path) else None
     folder = map_folder or run_dir(spark, "llm", "slot-map")
     save_slot_map(assign_slots(slot_sizes(rows), shards, before), folder)
     slot_map = read_slot_map(spark, folder).select("virtual_slot", "shard", F.col("version").alias("map_version"))

@@ -249,3 +249,54 @@ def test_surrogates_stay_distinct(spark):
     names = spark.range(20000).select(F.lit("family").alias("kind"), F.concat(F.lit("Q"), F.col("id").cast("string")).alias("value"))
     table = surrogates.surrogate_table(names, "secret")
     assert table.select("surrogate").distinct().count() == 20000
+
+
+def test_spellings_share_a_surrogate(spark):
+    """All names, numbers and addresses are made up for this test."""
+    texts = [
+        "Mr. SMITH and Mrs Smith wrote; SMITH signed, Smith paid.",
+        "Call +1 (555) 010-9999 or +1-555-010-9999; Ann.Lee@mail.example.com is ann.lee@mail.example.com.",
+        "Card 4111 1111 1111 1111 or 4111111111111111.",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(rows, "secret").collect()}
+    loud, quiet, signed, paid = re.fullmatch(r"Mr\. (\w+) and Mrs (\w+) wrote; (\w+) signed, (\w+) paid\.", got[0]).groups()
+    assert loud == signed == quiet.upper() and quiet == paid != "Smith"
+    a, b, c, d, e, first, second = re.fullmatch(
+        r"Call \+1 \((\d{3})\) (\d{3})-(\d{4}) or \+1-(\d{3})-(\d{3}-\d{4}); (\S+) is (\S+)\.", got[1]
+    ).groups()
+    assert (a, f"{b}-{c}") == (d, e) != ("555", "010-9999") and first == second != "ann.lee@mail.example.com"
+    spaced, plain = re.fullmatch(r"Card (\d{4} \d{4} \d{4} \d{4}) or (\d{16})\.", got[2]).groups()
+    assert spaced.replace(" ", "") == plain != "4" + "1" * 15
+
+
+def test_very_long_names_and_addresses(spark):
+    """Made-up texts that would exhaust a matcher that recurses."""
+    texts = ["Mr. A" + "b" * 200_000 + " left.", "x@" + "a." * 100_000 + "com", "+1 " * 50_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: r for r in surrogates.replace_personal_data(rows, "secret").collect()}
+    assert [got[i]["n_replaced"] for i in range(2)] == [1, 1] and got[0]["text"].endswith(" left.")
+
+
+def test_word_ids_equal_the_library_on_marks_and_capitals():
+    """Random made-up words of letters, capitals and combining marks."""
+    encoder = packing.WordIds(os.path.join(FOLDER, "word_bpe_49k.json"))
+    rng = np.random.default_rng(2)
+    signs = list("aJTHWEzé\u030c\u0308\u0331\u030a'.,-1 \tÉΣσßİı\u1e9e")
+    for _ in range(3000):
+        text = "".join(rng.choice(signs, 12))
+        assert encoder.ids(text) == encoder.encoded(text), ascii(text)
+
+
+def test_a_slot_map_is_started_grown_and_shrunk(docs, spark, scratch):
+    folder = f"{scratch}/slots"
+    for version, shards in enumerate((5, 6, 4), 1):
+        got = sharding.shard_documents(docs, shards=shards, map_folder=folder).collect()
+        assert {r["map_version"] for r in got} == {version}
+        assert {r["shard"] for r in got} == set(range(shards))
+
+
+def test_mixing_leaves_columns_of_the_same_names_alone(docs):
+    own = docs.withColumns({"weight": F.lit("mine"), "copies": F.lit("too")})
+    row = mixing.mix_documents(own).first()
+    assert (row["weight"], row["copies"]) == ("mine", "too")
