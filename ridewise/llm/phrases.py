@@ -11,6 +11,7 @@ from __future__ import annotations
 import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,9 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes.maketrans(
     string.ascii_uppercase.encode() + PIECE_ENDS, string.ascii_lowercase.encode() + BREAK * len(PIECE_ENDS)
 )
-CHUNK = 1 << 22  # characters of text taken at once
-CACHE_ENTRIES = 500_000
+CHUNK = 1 << 21  # characters of text taken at once
+MOST_WORDS = 300_000  # that a task remembers, beyond those of the text in hand
+RUN_ROWS = 50_000  # of a sorted run, beyond one subtree
 SMALLEST_MAP, LARGEST_MAP = 15, 27  # bits in a position; the largest map takes 16 MB
 END = -1  # in place of a word where a phrase ends at a branch
 TURN = 11  # bits by which a phrase's code is turned before the next word
@@ -105,37 +107,63 @@ class FrequentMap:
     def __init__(self, bits: int, held: np.ndarray):
         self.mask, self.held = np.uint64((1 << bits) - 1), held
 
+    def __contains__(self, code: int) -> bool:
+        at = code & int(self.mask)
+        return bool(int(self.held[at >> 3]) >> (at & 7) & 1)
+
     def has(self, codes: np.ndarray) -> np.ndarray:
         at = codes & self.mask
         return (self.held[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-class WordCodes(dict):
-    """64-bit codes of one language's words; 0 for a break."""
+class Vocabulary:
+    """The words that a task has met: a number and a 64-bit code for each.
 
-    def __init__(self, lang: str):
-        super().__init__({BREAK: 0})
-        self.seed = xxhash.xxh64_intdigest(lang.encode(), 42)
+    Number and code are 0 for a break, and for a word that ``frequent`` does not let pass.
+    """
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHE_ENTRIES:
-            self.clear()
-            self[BREAK] = 0
-        self[word] = code = xxhash.xxh64_intdigest(word, self.seed) or 1
-        return code
+    def __init__(self, frequent: FrequentMap | None):
+        self.frequent = frequent
+        self.names: list[tuple[str, bytes]] = [("", BREAK)]
+        self.codes = [0]
+        self.table = np.zeros(1, np.uint64)
+        self.langs: dict[str, WordNumbers] = {}
+
+    def numbers(self, lang: str, chunk: list[bytes]) -> np.ndarray:
+        if lang not in self.langs:
+            self.langs[lang] = WordNumbers(lang, self)
+        return np.fromiter(map(self.langs[lang].__getitem__, chunk), np.int64, len(chunk))
 
+    def codes_of(self, numbers: np.ndarray) -> np.ndarray:
+        self.table = np.append(self.table, np.array(self.codes[len(self.table) :], np.uint64))
+        return self.table[numbers]
 
-class WordIds(dict):
-    """Numbers of one language's words, in the order in which a task meets them."""
+    def forget_rare(self) -> None:
+        """Make room if over ``MOST_WORDS`` are held: words without a number are looked up again."""
+        if sum(map(len, self.langs.values())) > MOST_WORDS:
+            for known in self.langs.values():
+                numbered = {word: number for word, number in known.items() if number}
+                known.clear()
+                known.update(numbered)
+                known[BREAK] = 0
 
-    def __init__(self, lang: str, names: list[tuple[str, bytes]]):
-        super().__init__()
-        self.lang, self.names = lang, names
+
+class WordNumbers(dict):
+    """Numbers of one language's words, given when a word is first met."""
+
+    def __init__(self, lang: str, vocabulary: Vocabulary):
+        super().__init__({BREAK: 0})
+        self.lang, self.vocabulary = lang, vocabulary
+        self.seed = xxhash.xxh64_intdigest(lang.encode(), 42)
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = len(self.names)
-        self.names.append((self.lang, word))
-        return self[word]
+        code = xxhash.xxh64_intdigest(word, self.seed) or 1
+        self[word] = number = 0
+        if self.vocabulary.frequent is None or code in self.vocabulary.frequent:
+            self[word] = number = len(self.vocabulary.names)
+            self.vocabulary.names.append((self.lang, word))
+            self.vocabulary.codes.append(code)
+        return number
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]]:
@@ -168,33 +196,52 @@ def phrase_codes(chunk: np.ndarray, maps: Sequence[FrequentMap], longest: int) -
         yield codes, may
 
 
-def next_map(docs: DataFrame, maps: Sequence[FrequentMap], min_count: int) -> FrequentMap | None:
+def next_maps(
+    docs: DataFrame, maps: Sequence[FrequentMap], min_count: int
+) -> tuple[FrequentMap | None, FrequentMap | None]:
     """The map of the phrases one word longer than those of the last map; none if all are rare.
 
-    Tasks send codes and counts, two numbers per different phrase in 4 MB of text, and
-    Spark adds them up.  A code that reaches ``min_count`` gets its bit.  The map grows
-    with the number of such codes up to ``LARGEST_MAP``, that is 16 MB; beyond that it
-    lets more rare phrases pass, which costs time and changes no result.
+    Tasks send codes and counts, two numbers per different phrase in 2 MB of text, and
+    Spark adds them up.  A code that reaches ``min_count`` gets its bit.  Once frequent
+    pairs are known, the second map returned has only the words that stand in one, since
+    no other word is part of a phrase.
     """
     known = docs.sparkSession.sparkContext.broadcast(list(maps))
+    longest = len(maps) + 1
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words: dict[str, WordCodes] = {}
+        words = Vocabulary(known.value[0] if known.value else None)
         for lang, chunk in _chunks(batches):
-            code_of = words.get(lang) or words.setdefault(lang, WordCodes(lang))
-            codes = np.fromiter(map(code_of.__getitem__, chunk), np.uint64, len(chunk))
-            *_, (codes, may) = phrase_codes(codes, known.value, len(known.value) + 1)
-            codes, n = np.unique(codes[may], return_counts=True)
-            yield pd.DataFrame({"code": codes.view(np.int64), "n": n})
-
-    counted = docs.mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    frequent = stored(counted.where(F.col("n") >= min_count).select("code"), "phrase-codes")
-    number = frequent.count()
+            codes = words.codes_of(words.numbers(lang, chunk))
+            *shorter, (phrases, may) = phrase_codes(codes, known.value, longest)
+            found = {longest: phrases[may]}
+            if longest == 3 and len(codes) > 1:
+                pair = shorter[1][1]
+                found[1] = codes[np.append(pair, False) | np.insert(pair, 0, False)]
+            for size, held in found.items():
+                code, n = np.unique(held, return_counts=True)
+                yield pd.DataFrame({"words": size, "code": code.view(np.int64), "n": n})
+            words.forget_rare()
+            if len(words.names) > MOST_WORDS:
+                words = Vocabulary(words.frequent)
+
+    counted = docs.mapInPandas(count, "words int, code long, n long").groupBy("words", "code").agg(F.sum("n").alias("n"))
+    frequent = stored(counted.where(F.col("n") >= min_count).drop("n"), "phrase-codes")
+    return frequent_map(frequent.where(F.col("words") == longest)), frequent_map(frequent.where(F.col("words") < longest))
+
+
+def frequent_map(codes: DataFrame) -> FrequentMap | None:
+    """The map that lets ``code`` pass; none without rows.
+
+    It grows with their number up to ``LARGEST_MAP``, that is 16 MB; beyond that it lets
+    more rare phrases pass, which costs time and changes no result.
+    """
+    number = codes.count()
     if not number:
         return None
     bits = min(max(number.bit_length() + 6, SMALLEST_MAP), LARGEST_MAP)
     at = F.col("code").bitwiseAND(F.lit((1 << bits) - 1)) + 1
-    parts = frequent.groupBy(F.bitmap_bucket_number(at).alias("part"))
+    parts = codes.groupBy(F.bitmap_bucket_number(at).alias("part"))
     held = np.zeros((1 << bits) // 8, np.uint8)
     for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bitmap")).collect():
         first = (row["part"] - 1) * len(row["bitmap"])
@@ -212,33 +259,32 @@ def phrase_runs(docs: DataFrame, maps: Sequence[FrequentMap], capacity: int = 50
     known = docs.sparkSession.sparkContext.broadcast(list(maps))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trie, names, words = PhraseTrie(burst), [], {}
-        ids: dict[str, WordIds] = {}
+        trie, words = PhraseTrie(burst), Vocabulary(known.value[0])
         totals: Counter[str] = Counter()
 
         def runs(keep: int) -> Iterator[pd.DataFrame]:
-            for run in trie.spill(keep):
-                rows = [(names[path[0]][0], b" ".join(names[i][1] for i in path).decode(), len(path), n) for path, n in run]
-                yield pd.DataFrame(sorted(rows), columns=["lang", "phrase", "words", "n"])
+            rows: list[tuple] = []
+            for subtree in chain(trie.spill(keep), [None]):
+                if rows and (subtree is None or len(rows) > RUN_ROWS):
+                    yield pd.DataFrame(sorted(rows), columns=["lang", "phrase", "words", "n"])
+                    rows = []
+                for path, n in subtree or ():
+                    phrase = b" ".join(words.names[i][1] for i in path).decode()
+                    rows.append((words.names[path[0]][0], phrase, len(path), n))
 
         for lang, chunk in _chunks(batches):
-            code_of = words.get(lang) or words.setdefault(lang, WordCodes(lang))
-            codes = np.fromiter(map(code_of.__getitem__, chunk), np.uint64, len(chunk))
-            totals[lang] += int(np.count_nonzero(codes))
-            found = [np.flatnonzero(may) for _, may in phrase_codes(codes, known.value, len(known.value))]
-            places = np.zeros(len(chunk), np.int64)
-            id_of = ids.get(lang) or ids.setdefault(lang, WordIds(lang, names))
-            frequent = map(chunk.__getitem__, found[0].tolist())
-            places[found[0]] = np.fromiter(map(id_of.__getitem__, frequent), np.int64, len(found[0]))
-            for size, at in enumerate(found, 1):
-                for path, n in Counter(zip(*(places[at + i].tolist() for i in range(size)))).items():
+            numbers = words.numbers(lang, chunk)
+            totals[lang] += len(chunk) - chunk.count(BREAK)
+            for size, (_, may) in enumerate(phrase_codes(words.codes_of(numbers), known.value, len(known.value)), 1):
+                at = np.flatnonzero(may)
+                for path, n in Counter(zip(*(numbers[at + i].tolist() for i in range(size)))).items():
                     trie.add(path, n)
             if trie.entries > capacity:
                 yield from runs(capacity // 2)
-            if len(names) > capacity:  # ids start anew
+            words.forget_rare()
+            if len(words.names) > MOST_WORDS:  # numbers start anew
                 yield from runs(0)
-                names.clear()
-                ids.clear()
+                words = Vocabulary(words.frequent)
         yield from runs(0)
         yield pd.DataFrame([(lang, "", 0, n) for lang, n in totals.items()], columns=["lang", "phrase", "words", "n"])
 
@@ -246,14 +292,19 @@ def phrase_runs(docs: DataFrame, maps: Sequence[FrequentMap], capacity: int = 50
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
-    """Phrases of one to ``max_words`` words with their counts, and all words per language.
+    """Phrases of two to ``max_words`` words and their parts with counts, and all words per language.
 
     The tables are ``lang, phrase, words, f`` with ``f`` at least ``min_count``, and
     ``lang, n``.  The runs of the tasks are dealt out by ranges of language and phrase,
     which Spark draws so that a frequent first word takes several tasks.
     """
     maps: list[FrequentMap] = []
-    while len(maps) < max_words and (longer := next_map(docs, maps, min_count)):
+    while len(maps) < max_words:
+        longer, paired = next_maps(docs, maps, min_count)
+        if paired:
+            maps[0] = paired
+        if not longer:
+            break
         maps.append(longer)
     runs = stored(phrase_runs(docs, maps or [FrequentMap(3, np.zeros(1, np.uint8))]), "phrase-runs")
     merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f"))

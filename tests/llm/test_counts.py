@@ -130,6 +130,8 @@ def test_phrases(spark, rows, monkeypatch, capacity):
     if capacity < 100:  # tries burst and are written out many times
         held = phrases.phrase_runs
         monkeypatch.setattr(phrases, "phrase_runs", lambda *a: held(*a, capacity=capacity, burst=3))
+        monkeypatch.setattr(phrases, "MOST_WORDS", 50)
+        monkeypatch.setattr(phrases, "CHUNK", 500)
     made = [(text, lang) for _, text, lang, *_ in rows]
     made += [("New York, is A big City. new york is a big city!\tNew  York", "en")] * 9 + [("x\x00y Ünd ünd\x0bx\x00y Ünd", None)] * 5
     docs = spark.createDataFrame([(t, lang, 1) for t, lang in made], "text string, lang string, n int").repartition(3)
