@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import random
 import shutil
+import uuid
 from collections import Counter, defaultdict
 
 import pytest
@@ -105,7 +106,7 @@ def test_stations_in_any_date_range(spark, data_root, folder):
 
 def test_tables_keep_two_versions_of_this_session(spark, scratch):
     spark.sql("CREATE DATABASE IF NOT EXISTS versions_test")
-    table = "versions_test.made"
+    table = f"versions_test.t{uuid.uuid4().hex}"  # the shared folder may hold other runs' tables
     for n in range(4):
         trip_tables.write_trips(spark.range(n + 1), table)
         assert spark.table(table).count() == n + 1
