@@ -44,12 +44,36 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+def overlay(moves: list[dict[int, int]]) -> tuple[list[int], dict[int, tuple[int, int]]]:
+    """Lay the transitions of all states over each other, so that only existing ones take room.
+
+    Returns each state's place and the filled slots: a state's move by ``code`` stands in
+    slot ``place + code``, as the place it starts from and the one it leads to.
+    """
+    places = [0] * len(moves)
+    taken: set[int] = set()
+    filled: dict[int, tuple[int, int]] = {}
+    first = 1
+    for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+        place = first
+        while place in taken or any(place + code in filled for code in moves[state]):
+            place += 1
+        taken.add(place)
+        places[state] = place
+        filled.update((place + code, (state, target)) for code, target in moves[state].items())
+        while first in taken or place - first > 8:  # leave crowded room behind
+            first += 1
+    return places, {slot: (places[state], places[target]) for slot, (state, target) in filled.items()}
+
+
 @dataclass
 class LanguageModel:
     """Suffix automata of all languages in one transition table.
 
-    ``table[state + code]`` is the next state, 0 where no sample goes on; ``start``
-    has the state after the first character of a phrase, per language and code.
+    A state is a place in ``table``.  Its move by ``code`` is ``table[state + code]``, with
+    the state it belongs to in the upper 32 bits and the next state in the lower; no sample
+    goes on where the upper half names another state.  ``start`` has the state after the
+    first character of a phrase, per language and code.
     """
 
     languages: list[str]
@@ -70,22 +94,24 @@ class LanguageModel:
             if len(letter.upper()) == 1:
                 codes[ord(letter.upper())] = code
         width = len(letters) + 2
-        rows, start, bits = [np.zeros((1, width), np.int32)], [], []
-        first = 1
+        slots, moved, start, bits = [], [], [], []
+        end = 1  # of the places used so far
         for text in lowered.values():
             read = codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
             moves = suffix_automaton(read.tolist())
-            block = np.zeros((len(moves), width), np.int32)
-            for state, following in enumerate(moves):
-                for code, target in following.items():
-                    block[state, code] = (first + target) * width
-            start.append(np.where(block[0] > 0, block[0], first * width))
-            rows.append(block)
+            places, filled = overlay(moves)
+            slots.append(np.fromiter(filled, np.int64, len(filled)) + end)
+            moved.append(np.array(list(filled.values()), np.int64).reshape(-1, 2) + end)
+            begin = np.full(width, end, np.int64)  # a place without moves: a letter new to the sample is a phrase
+            for code, target in moves[0].items():
+                begin[code] = places[target] + end
+            start.append(begin)
             bits.append(np.log2(max(2, len(read))))
-            first += len(moves)
-        return LanguageModel(
-            list(lowered), codes, np.concatenate(rows).ravel(), np.array(start, np.int32).reshape(-1, width), np.array(bits)
-        )
+            end += max([*places, *filled]) + 1
+        table = np.zeros(end + width, np.int64)
+        for at, (belongs, following) in zip(slots, (m.T for m in moved)):
+            table[at] = belongs << 32 | following
+        return LanguageModel(list(lowered), codes, table, np.array(start, np.int64).reshape(-1, width), np.array(bits))
 
     def phrases(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Longest-match phrases per language (rows) and block of ``codes`` (columns)."""
@@ -96,10 +122,11 @@ class LanguageModel:
         for step in range(1, int(lengths[0]) if lengths.size else 0):
             n = int(np.searchsorted(-lengths, -step))  # blocks longer than step
             read = codes[starts[:n] + step]
-            following = self.table[at[:, :n] + read]
-            ended = following == 0
+            here = at[:, :n]
+            move = self.table[here + read]
+            ended = move >> 32 != here
             count[:, :n] += ended
-            at[:, :n] = np.where(ended, self.start[:, read], following)
+            at[:, :n] = np.where(ended, self.start[:, read], move & 0xFFFFFFFF)
         back = np.empty_like(count)
         back[:, order] = count
         return back

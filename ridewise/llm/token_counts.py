@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewise.llm.byte_letters import byte_letters
+from ridewise.llm.common import stored
 
 # How the vocabulary splits a text into pre-tokens before merging bytes.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CACHE_ENTRIES = 1_000_000
+FAN_IN = 32  # sketches that one task merges
 
 _counters: dict[str, "PreTokenLengths"] = {}
 
@@ -57,11 +59,17 @@ class PreTokenLengths(dict):
 def frequent_pre_tokens(text: Column, docs: DataFrame, entries: int = 10_000) -> list[str]:
     """The most frequent words of the corpus with the space before them.
 
-    A frequent-items sketch per task is merged, so no word is ever shuffled and
-    the answer has at most ``entries`` items whatever the corpus.
+    Each task makes a frequent-items sketch, and ``FAN_IN`` sketches at a time are merged
+    until one is left.  So no word is ever shuffled, no task reads more when the corpus
+    grows, and the answer has at most ``entries`` items.
     """
-    words = docs.select(F.explode(F.split(text, " ")).alias("word"))
-    top = words.agg(F.expr(f"approx_top_k(word, {entries}, {10 * entries})").alias("top")).first()["top"]
+    words = docs.select(F.explode(F.split(text, " ")).alias("word"), F.spark_partition_id().alias("part"))
+    group = F.floor(F.col("part") / FAN_IN).alias("part")
+    sketches = stored(words.groupBy(group).agg(F.expr(f"approx_top_k_accumulate(word, {10 * entries})").alias("sketch")), "word-sketches")
+    while sketches.count() > 1:
+        sketches = stored(sketches.groupBy(group).agg(F.expr(f"approx_top_k_combine(sketch, {10 * entries})").alias("sketch")), "word-sketches")
+    merged = sketches.select(F.expr(f"approx_top_k_estimate(sketch, {entries})").alias("top")).first()
+    top = merged["top"] if merged else None
     return [" " + row["item"] for row in top or [] if row["item"] is not None]
 
 

@@ -1,6 +1,7 @@
 """Token counts, packing, shards, mixing, quality, languages and personal data."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridewise.llm import language_id, mixing, packing, quality, sharding, surrogates, token_counts
+from tests.llm.conftest import made_up_text
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 
@@ -300,3 +302,45 @@ def test_mixing_leaves_columns_of_the_same_names_alone(docs):
     own = docs.withColumns({"weight": F.lit("mine"), "copies": F.lit("too")})
     row = mixing.mix_documents(own).first()
     assert (row["weight"], row["copies"]) == ("mine", "too")
+
+
+def test_a_model_with_thousands_of_letters_stays_small():
+    rng = random.Random(2)
+    samples = {f"wide{i}": "".join(chr(0x4E00 + int(rng.paretovariate(0.4)) % 5000) for _ in range(6000)) for i in range(2)}
+    samples |= {f"narrow{i}": made_up_text(rng, lang, 600) for i, lang in enumerate(["en", "de", "fr"])}
+    model = language_id.LanguageModel.learn(samples)
+    assert model.table.nbytes + model.start.nbytes < 3_000_000
+    assert [lang for lang, _ in model.predict([text[50:300] for text in samples.values()])] == sorted(samples, key=list(samples).index)
+
+
+def longest_match_phrases(text, sample):
+    """Phrases of a plain parse: each the longest start of the rest that the sample has."""
+    n = at = 0
+    while at < len(text):
+        end = at + 1
+        while end < len(text) and text[at : end + 1] in sample:
+            end += 1
+        n, at = n + 1, end
+    return n
+
+
+def test_phrase_counts_equal_a_plain_parse():
+    rng = random.Random(4)
+    samples = {lang: made_up_text(rng, lang, 200) for lang in ("de", "en", "fr")}
+    model = language_id.LanguageModel.learn(samples)
+    texts = [made_up_text(rng, lang, n) for lang in samples for n in (1, 5, 40)] + ["e", "zzz", "the zebra"]
+    known = set("".join(samples.values()))
+    for text in texts:
+        text = "".join(c if c in known else " " for c in text)[: language_id.BLOCK]
+        codes = model.codes[[ord(c) for c in text]]
+        counts = model.phrases(codes, np.array([0]), np.array([len(text)]))[:, 0]
+        assert counts.tolist() == [longest_match_phrases(text, samples[lang]) for lang in model.languages]
+
+
+def test_frequent_words_of_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "FAN_IN", 2)
+    rows = [(f"common word{i % 7} rare{i}",) for i in range(700)]
+    docs = spark.createDataFrame([*rows, (None,), ("",)], "text string").repartition(9)
+    found = token_counts.frequent_pre_tokens(F.col("text"), docs, entries=8)
+    assert set(found) == {" common", *(f" word{i}" for i in range(7))}
+    assert token_counts.frequent_pre_tokens(F.col("text"), docs.limit(0)) == []
