@@ -7,7 +7,8 @@ the shared folder and read again, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ridewise.llm import exact_dedup, jobs, language_id, mixing, packing, simhash
 from ridewise.llm.common import stored
@@ -34,8 +35,13 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each document's tokens in the training sequences."""
-    return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"))
+    """The place of each document's tokens in the training sequences.
+
+    ``copy`` numbers the times that the mix has a document, from 1.
+    """
+    pieces = packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"))
+    same_piece = Window.partitionBy("doc_id", "piece").orderBy("sequence_id", "offset")
+    return pieces.withColumn("copy", F.row_number().over(same_piece))
 
 
 STAGES = [
