@@ -26,6 +26,7 @@ GRAM = 32
 CHUNK = 1 << 24  # positions in a chunk, which fit in the low bits of a hash
 HOT_SEGMENTS = 2000  # different segments of one gram, beyond which its windows are counted instead
 TRAY = 1 << 19  # bytes of whole files that share a suffix array
+EDGE = -1  # in place of a byte beyond a segment
 
 
 def _gram_hashes(octets: np.ndarray) -> np.ndarray:
@@ -226,17 +227,27 @@ def counted_repeats(docs: DataFrame, wanted: DataFrame, min_length: int) -> Data
 
     Each window is a row of hashes, so a passage in any number of documents is summed
     up before it is shuffled.  Windows of a segment overlap: one span covers all that
-    are repeated.
+    are repeated.  Only its first and last window matter, so only maximal windows are
+    looked up: if all copies of a window go on with the same byte, the next window is
+    repeated in the same segments, and likewise for the byte before.
     """
 
-    def windows(key: int, segment: int, content: bytes) -> list[tuple[int, int, int, int]]:
+    def windows(key: int, segment: int, content: bytes) -> list[tuple[int, int, int, int, int, int]]:
         digest, view = xxhash.xxh3_64_intdigest, memoryview(content)
-        return [(key, segment, at, digest(view[at : at + min_length]) - (1 << 63)) for at in range(len(content) - min_length + 1)]
+        around = [EDGE, *content, EDGE]
+        return [
+            (key, segment, at, digest(view[at : at + min_length]) - (1 << 63), around[at], around[at + min_length + 1])
+            for at in range(len(content) - min_length + 1)
+        ]
 
     # Stored before they are joined, as the counts of grams are.
-    hashed = stored(_read_segments(docs, wanted, windows, "key long, segment long, at long, window long"), "windows")
+    schema = "key long, segment long, at long, window long, before short, after short"
+    hashed = stored(_read_segments(docs, wanted, windows, schema), "windows")
+    grows = lambda side: (F.min(side) == F.max(side)) & (F.min(side) != EDGE)
     common = stored(
-        hashed.groupBy(F.col("key").alias("_key"), F.col("window").alias("_window")).agg(F.count(F.lit(1)).alias("n")).where("n > 1"),
+        hashed.groupBy(F.col("key").alias("_key"), F.col("window").alias("_window"))
+        .agg(F.count(F.lit(1)).alias("n"), (grows("before") & grows("after")).alias("inner"))
+        .where("n > 1 AND NOT inner"),
         "common-windows",
     )
     repeated = hashed.join(common, (F.col("key") == F.col("_key")) & (F.col("window") == F.col("_window")), "left_semi")
