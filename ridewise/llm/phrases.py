@@ -1,7 +1,8 @@
 """Find collocations: phrases whose words stand together more often than by chance.
 
-Most phrases of a corpus are rare.  Sums of their hash codes, taken one length at a
-time, tell which can be frequent at all.  Only those are then counted word by word:
+Most phrases of a corpus are rare.  Texts are read once into hash codes of their words.
+Sums of the phrases' codes, taken one length at a time, tell which can be frequent at
+all.  Only those are then counted word by word:
 each task counts in a trie with bounded memory and writes sorted runs, and Spark
 deals ranges of phrases to tasks, which merge the runs.
 """
@@ -27,11 +28,14 @@ FOLD = bytes.maketrans(
     string.ascii_uppercase.encode() + PIECE_ENDS, string.ascii_lowercase.encode() + BREAK * len(PIECE_ENDS)
 )
 CHUNK = 1 << 21  # characters of text taken at once
+BLOCK = 1 << 18  # words whose codes are counted at once
+ROW = 1024  # words in a stored row of codes, up to the next break
 MOST_WORDS = 300_000  # that a task remembers, beyond those of the text in hand
 RUN_ROWS = 50_000  # of a sorted run, beyond one subtree
 SMALLEST_MAP, LARGEST_MAP = 15, 27  # bits in a position; the largest map takes 16 MB
 END = -1  # in place of a word where a phrase ends at a branch
 TURN = 11  # bits by which a phrase's code is turned before the next word
+SPREAD = 0x9E3779B1 << 32 | 1  # times a hash of 32 bits: a code of 64 whose low half is the hash
 
 
 class Branch(dict):
@@ -157,7 +161,7 @@ class WordNumbers(dict):
         self.seed = xxhash.xxh64_intdigest(lang.encode(), 42)
 
     def __missing__(self, word: bytes) -> int:
-        code = xxhash.xxh64_intdigest(word, self.seed) or 1
+        code = (xxhash.xxh64_intdigest(word, self.seed) & 0xFFFFFFFF or 1) * SPREAD % (1 << 64)
         self[word] = number = 0
         if self.vocabulary.frequent is None or code in self.vocabulary.frequent:
             self[word] = number = len(self.vocabulary.names)
@@ -196,23 +200,53 @@ def phrase_codes(chunk: np.ndarray, maps: Sequence[FrequentMap], longest: int) -
         yield codes, may
 
 
+def word_codes(docs: DataFrame) -> DataFrame:
+    """The texts as codes of their words, 0 for a break: rows of ``codes`` that end at breaks.
+
+    Only the low half of a code is kept, as the rest follows from it.
+    """
+
+    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = Vocabulary(None)
+        for lang, chunk in _chunks(batches):
+            codes = np.append(words.codes_of(words.numbers(lang, chunk)), np.uint64(0))
+            ends = np.flatnonzero(codes == 0) + 1
+            ends = np.unique(ends[np.searchsorted(ends, np.r_[ROW : codes.size : ROW, codes.size])]).tolist()
+            low = codes.astype(np.uint32)
+            yield pd.DataFrame({"codes": [low[a:b].tobytes() for a, b in zip([0, *ends], ends)]})
+            if len(words.names) > MOST_WORDS:
+                words = Vocabulary(None)
+
+    return docs.mapInPandas(code, "codes binary")
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+    """The codes of many rows at once."""
+    held, size = [], 0
+    for row in chain(chain.from_iterable(batch["codes"] for batch in batches), [None]):
+        if row:
+            held.append(row)
+            size += len(row) // 4
+        if held and (row is None or size > BLOCK):
+            yield np.frombuffer(b"".join(held), np.uint32).astype(np.uint64) * np.uint64(SPREAD)
+            held, size = [], 0
+
+
 def next_maps(
-    docs: DataFrame, maps: Sequence[FrequentMap], min_count: int
+    coded: DataFrame, maps: Sequence[FrequentMap], min_count: int
 ) -> tuple[FrequentMap | None, FrequentMap | None]:
     """The map of the phrases one word longer than those of the last map; none if all are rare.
 
-    Tasks send codes and counts, two numbers per different phrase in 2 MB of text, and
+    Tasks send codes and counts, two numbers per different phrase in a block of words, and
     Spark adds them up.  A code that reaches ``min_count`` gets its bit.  Once frequent
     pairs are known, the second map returned has only the words that stand in one, since
     no other word is part of a phrase.
     """
-    known = docs.sparkSession.sparkContext.broadcast(list(maps))
+    known = coded.sparkSession.sparkContext.broadcast(list(maps))
     longest = len(maps) + 1
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = Vocabulary(known.value[0] if known.value else None)
-        for lang, chunk in _chunks(batches):
-            codes = words.codes_of(words.numbers(lang, chunk))
+        for codes in _blocks(batches):
             *shorter, (phrases, may) = phrase_codes(codes, known.value, longest)
             found = {longest: phrases[may]}
             if longest == 3 and len(codes) > 1:
@@ -221,11 +255,8 @@ def next_maps(
             for size, held in found.items():
                 code, n = np.unique(held, return_counts=True)
                 yield pd.DataFrame({"words": size, "code": code.view(np.int64), "n": n})
-            words.forget_rare()
-            if len(words.names) > MOST_WORDS:
-                words = Vocabulary(words.frequent)
 
-    counted = docs.mapInPandas(count, "words int, code long, n long").groupBy("words", "code").agg(F.sum("n").alias("n"))
+    counted = coded.mapInPandas(count, "words int, code long, n long").groupBy("words", "code").agg(F.sum("n").alias("n"))
     frequent = stored(counted.where(F.col("n") >= min_count).drop("n"), "phrase-codes")
     return frequent_map(frequent.where(F.col("words") == longest)), frequent_map(frequent.where(F.col("words") < longest))
 
@@ -275,10 +306,13 @@ def phrase_runs(docs: DataFrame, maps: Sequence[FrequentMap], capacity: int = 50
         for lang, chunk in _chunks(batches):
             numbers = words.numbers(lang, chunk)
             totals[lang] += len(chunk) - chunk.count(BREAK)
+            same = np.zeros_like(numbers)  # equal for equal phrases that start there
             for size, (_, may) in enumerate(phrase_codes(words.codes_of(numbers), known.value, len(known.value)), 1):
                 at = np.flatnonzero(may)
-                for path, n in Counter(zip(*(numbers[at + i].tolist() for i in range(size)))).items():
-                    trie.add(path, n)
+                longer = same[at] << 32 | numbers[at + size - 1]
+                _, first, same[at], n = np.unique(longer, return_index=True, return_inverse=True, return_counts=True)
+                for *path, times in zip(*(numbers[at[first] + i].tolist() for i in range(size)), n.tolist()):
+                    trie.add(tuple(path), times)
             if trie.entries > capacity:
                 yield from runs(capacity // 2)
             words.forget_rare()
@@ -299,13 +333,16 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[D
     which Spark draws so that a frequent first word takes several tasks.
     """
     maps: list[FrequentMap] = []
+    coded = stored(word_codes(docs), "word-codes")
     while len(maps) < max_words:
-        longer, paired = next_maps(docs, maps, min_count)
+        longer, paired = next_maps(coded, maps, min_count)
         if paired:
             maps[0] = paired
         if not longer:
             break
         maps.append(longer)
+    # Every task sends most frequent phrases once, so one task per core sends the fewest rows.
+    docs = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     runs = stored(phrase_runs(docs, maps or [FrequentMap(3, np.zeros(1, np.uint8))]), "phrase-runs")
     merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f"))
     counts = stored(merged.where((F.col("f") >= min_count) | (F.col("words") == 0)), "phrases")

@@ -148,3 +148,18 @@ def test_products_beyond_64_bits(spark):
     totals = spark.createDataFrame([("en", n)], "lang string, n long")
     row = phrases.weakest_cuts(counts.where("words > 1"), counts, totals).first()
     assert row["score"] == 1000 * a * n // ((a + 7) * (a + 11))
+
+
+def test_counted_phrases_do_not_grow_with_the_partitions(spark, monkeypatch):
+    text = " ".join(f"a{i} b{i}." for i in range(50))
+    docs = spark.createDataFrame([(text, "en")] * 40, "text string, lang string").repartition(40)
+    store, tables = phrases.stored, {}
+
+    def watched(df, name):
+        tables[name] = store(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(phrases, "stored", watched)
+    assert phrases.mine_phrases(docs, min_count=40).count() == 50
+    found = tables["phrases"].count()
+    assert found == 151 and tables["phrase-runs"].count() <= spark.sparkContext.defaultParallelism * found
