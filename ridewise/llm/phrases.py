@@ -10,12 +10,14 @@ deals ranges of phrases to tasks, which merge the runs.
 from __future__ import annotations
 
 import string
-from collections import Counter
+from array import array
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,75 +29,79 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes.maketrans(
     string.ascii_uppercase.encode() + PIECE_ENDS, string.ascii_lowercase.encode() + BREAK * len(PIECE_ENDS)
 )
-CHUNK = 1 << 21  # characters of text taken at once
+CHUNK = 1 << 20  # characters of text held at once
 BLOCK = 1 << 18  # words whose codes are counted at once
 ROW = 1024  # words in a stored row of codes, up to the next break
 MOST_WORDS = 300_000  # that a task remembers, beyond those of the text in hand
-RUN_ROWS = 50_000  # of a sorted run, beyond one subtree
+RUN_ROWS = 50_000  # of a sorted run
 SMALLEST_MAP, LARGEST_MAP = 15, 27  # bits in a position; the largest map takes 16 MB
-END = -1  # in place of a word where a phrase ends at a branch
+WORD = 4  # bytes of a word's number in a phrase
 TURN = 11  # bits by which a phrase's code is turned before the next word
 SPREAD = 0x9E3779B1 << 32 | 1  # times a hash of 32 bits: a code of 64 whose low half is the hash
+RUNS = pa.schema({"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "n": pa.int64()})
 
 
 class Branch(dict):
     """A trie node: for each next word, a branch or the hash table of what follows."""
 
-    def __missing__(self, word: int) -> dict:
+    def __missing__(self, word: bytes) -> dict:
         self[word] = table = {}
         return table
 
 
 class PhraseTrie:
-    """Counts of word-id sequences in hash tables under a shallow trie.
+    """Counts of phrases in hash tables under a shallow trie.
 
-    It starts as one table.  A table that outgrows ``burst`` entries becomes a
-    branch with a table for each next word, so hot prefixes get deep and rare ones
-    stay flat.
+    A phrase is the numbers of its words, ``WORD`` bytes each, which takes a third of the
+    memory of a tuple.  The trie starts as one table.  A table that outgrows ``burst``
+    entries becomes a branch with a table for each next word, so hot prefixes get deep and
+    rare ones stay flat.  A phrase that ends at a branch goes on with the empty word.
     """
 
     def __init__(self, burst: int):
         self.burst, self.root, self.entries = burst, {}, 0
 
-    def add(self, phrase: tuple[int, ...], n: int) -> None:
+    def add(self, phrase: bytes, n: int) -> None:
         above, table, depth = None, self.root, 0
         while type(table) is Branch:
-            above, table, depth = table, table[phrase[depth] if depth < len(phrase) else END], depth + 1
+            above, table, depth = table, table[phrase[depth : depth + WORD]], depth + WORD
         rest = phrase[depth:]
         if rest in table:
             table[rest] += n
             return
         table[rest] = n
         self.entries += 1
-        if len(table) > self.burst and len(rest) > 1:
+        if len(table) > self.burst and len(rest) > WORD:
             branch = Branch()
             for held, count in table.items():
-                branch[held[0] if held else END][held[1:]] = count
+                branch[held[:WORD]][held[WORD:]] = count
             if above is None:
                 self.root = branch
             else:
-                above[phrase[depth - 1]] = branch
+                above[phrase[depth - WORD : depth]] = branch
 
-    def spill(self, keep: int = 0) -> Iterator[list[tuple[tuple[int, ...], int]]]:
+    def spill(self, keep: int = 0) -> Iterator[Iterator[tuple[bytes, int]]]:
         """Take out whole subtrees, the largest first, until at most ``keep`` entries are left."""
         if type(self.root) is not Branch:
-            run, self.root, self.entries = list(self.root.items()), {}, 0
-            if run:
-                yield run
+            run, self.root, self.entries = self.root, {}, 0
+            yield iter(run.items())
             return
-        runs = {word: list(_walk(table, (word,))) for word, table in self.root.items()}
-        for word in sorted(runs, key=lambda w: -len(runs[w])):
+        sizes = {word: _size(table) for word, table in self.root.items()}
+        for word in sorted(sizes, key=sizes.get, reverse=True):
             if self.entries <= keep:
                 break
-            del self.root[word]
-            self.entries -= len(runs[word])
-            yield runs.pop(word)
+            self.entries -= sizes[word]
+            yield _walk(self.root.pop(word), word)
 
 
-def _walk(table: dict, path: tuple[int, ...]) -> Iterator[tuple[tuple[int, ...], int]]:
+def _size(table: dict) -> int:
+    return sum(map(_size, table.values())) if type(table) is Branch else len(table)
+
+
+def _walk(table: dict, path: bytes) -> Iterator[tuple[bytes, int]]:
     if type(table) is Branch:
         for word, below in table.items():
-            yield from _walk(below, path if word == END else (*path, word))
+            yield from _walk(below, path + word)
     else:
         for rest, n in table.items():
             yield path + rest, n
@@ -170,18 +176,31 @@ class WordNumbers(dict):
         return number
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]]:
-    """The words of many texts of one language, with breaks between their pieces."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """The words of many texts of one language, with breaks between their pieces.
+
+    A batch has thousands of texts, so they leave it one by one.  Once ``CHUNK``
+    characters are held, the language with most of them is handed on.
+    """
+    held: dict[str, list[str]] = defaultdict(list)
+    sizes: Counter[str] = Counter()
+    total = 0
+
+    def words(lang: str) -> list[bytes]:
+        return ".".join(held.pop(lang)).encode().translate(FOLD).replace(BREAK, b" . ").split()
+
     for batch in batches:
-        for lang, group in batch.groupby("lang"):
-            held, size = [], 0
-            for text in [*group["text"], None]:
-                if text:
-                    held.append(text)
-                    size += len(text)
-                if held and (text is None or size > CHUNK):
-                    yield lang, ".".join(held).encode().translate(FOLD).replace(BREAK, b" . ").split()
-                    held, size = [], 0
+        for lang, text in zip(batch.column("lang"), batch.column("text")):
+            if text := text.as_py():
+                held[lang := lang.as_py()].append(text)
+                sizes[lang] += len(text)
+                total += len(text)
+                if total > CHUNK:
+                    most = max(sizes, key=sizes.get)
+                    total -= sizes.pop(most)
+                    yield most, words(most)
+    for lang in list(held):
+        yield lang, words(lang)
 
 
 def phrase_codes(chunk: np.ndarray, maps: Sequence[FrequentMap], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -206,18 +225,18 @@ def word_codes(docs: DataFrame) -> DataFrame:
     Only the low half of a code is kept, as the rest follows from it.
     """
 
-    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Vocabulary(None)
         for lang, chunk in _chunks(batches):
             codes = np.append(words.codes_of(words.numbers(lang, chunk)), np.uint64(0))
             ends = np.flatnonzero(codes == 0) + 1
             ends = np.unique(ends[np.searchsorted(ends, np.r_[ROW : codes.size : ROW, codes.size])]).tolist()
             low = codes.astype(np.uint32)
-            yield pd.DataFrame({"codes": [low[a:b].tobytes() for a, b in zip([0, *ends], ends)]})
+            yield pa.record_batch({"codes": pa.array([low[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary())})
             if len(words.names) > MOST_WORDS:
                 words = Vocabulary(None)
 
-    return docs.mapInPandas(code, "codes binary")
+    return docs.mapInArrow(code, "codes binary")
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
@@ -289,19 +308,24 @@ def phrase_runs(docs: DataFrame, maps: Sequence[FrequentMap], capacity: int = 50
     """
     known = docs.sparkSession.sparkContext.broadcast(list(maps))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), RUNS.types)], RUNS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, words = PhraseTrie(burst), Vocabulary(known.value[0])
         totals: Counter[str] = Counter()
 
-        def runs(keep: int) -> Iterator[pd.DataFrame]:
+        def runs(keep: int) -> Iterator[pa.RecordBatch]:
             rows: list[tuple] = []
-            for subtree in chain(trie.spill(keep), [None]):
-                if rows and (subtree is None or len(rows) > RUN_ROWS):
-                    yield pd.DataFrame(sorted(rows), columns=["lang", "phrase", "words", "n"])
+            for path, n in chain.from_iterable(trie.spill(keep)):
+                numbers = array("I", path)
+                phrase = b" ".join(words.names[i][1] for i in numbers).decode()
+                rows.append((words.names[numbers[0]][0], phrase, len(numbers), n))
+                if len(rows) == RUN_ROWS:
+                    yield table(sorted(rows))
                     rows = []
-                for path, n in subtree or ():
-                    phrase = b" ".join(words.names[i][1] for i in path).decode()
-                    rows.append((words.names[path[0]][0], phrase, len(path), n))
+            if rows:
+                yield table(sorted(rows))
 
         for lang, chunk in _chunks(batches):
             numbers = words.numbers(lang, chunk)
@@ -311,8 +335,9 @@ def phrase_runs(docs: DataFrame, maps: Sequence[FrequentMap], capacity: int = 50
                 at = np.flatnonzero(may)
                 longer = same[at] << 32 | numbers[at + size - 1]
                 _, first, same[at], n = np.unique(longer, return_index=True, return_inverse=True, return_counts=True)
-                for *path, times in zip(*(numbers[at[first] + i].tolist() for i in range(size)), n.tolist()):
-                    trie.add(tuple(path), times)
+                phrases = np.stack([numbers[at[first] + i] for i in range(size)], axis=1).astype(np.uint32)
+                for phrase, times in zip(phrases.view(f"V{WORD * size}").ravel().tolist(), n.tolist()):
+                    trie.add(phrase, times)
             if trie.entries > capacity:
                 yield from runs(capacity // 2)
             words.forget_rare()
@@ -320,9 +345,10 @@ def phrase_runs(docs: DataFrame, maps: Sequence[FrequentMap], capacity: int = 50
                 yield from runs(0)
                 words = Vocabulary(words.frequent)
         yield from runs(0)
-        yield pd.DataFrame([(lang, "", 0, n) for lang, n in totals.items()], columns=["lang", "phrase", "words", "n"])
+        if totals:
+            yield table([(lang, "", 0, n) for lang, n in totals.items()])
 
-    return docs.mapInPandas(count, "lang string, phrase string, words int, n long")
+    return docs.mapInArrow(count, "lang string, phrase string, words int, n long")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:

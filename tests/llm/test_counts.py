@@ -2,10 +2,12 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridewise.llm import filter_audit, length_buckets, phrases
@@ -163,3 +165,18 @@ def test_counted_phrases_do_not_grow_with_the_partitions(spark, monkeypatch):
     assert phrases.mine_phrases(docs, min_count=40).count() == 50
     found = tables["phrases"].count()
     assert found == 151 and tables["phrase-runs"].count() <= spark.sparkContext.defaultParallelism * found
+
+
+def test_texts_of_a_large_batch_are_not_all_held_at_once():
+    languages = [f"l{i % 40}" for i in range(2000)]
+    batch = pa.record_batch({"lang": pa.array(languages), "text": pa.array([f"{i:019998} y" for i in range(2000)])})
+    tracemalloc.start()
+    try:
+        words = Counter()
+        for lang, chunk in phrases._chunks(iter([batch])):
+            words[lang] += len(chunk) - chunk.count(phrases.BREAK)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert words == {lang: 100 for lang in languages}
+    assert peak < batch.nbytes / 4
