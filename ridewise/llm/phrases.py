@@ -257,9 +257,10 @@ def next_maps(
     """The map of the phrases one word longer than those of the last map; none if all are rare.
 
     Tasks send codes and counts, two numbers per different phrase in a block of words, and
-    Spark adds them up.  A code that reaches ``min_count`` gets its bit.  Once frequent
-    pairs are known, the second map returned has only the words that stand in one, since
-    no other word is part of a phrase.
+    Spark adds them up.  Only the low half of a code is sent, as no map uses more bits.  A
+    code that reaches ``min_count`` gets its bit.  Once frequent pairs are known, the
+    second map returned has only the words that stand in one, since no other word is part
+    of a phrase.
     """
     known = coded.sparkSession.sparkContext.broadcast(list(maps))
     longest = len(maps) + 1
@@ -272,10 +273,10 @@ def next_maps(
                 pair = shorter[1][1]
                 found[1] = codes[np.append(pair, False) | np.insert(pair, 0, False)]
             for size, held in found.items():
-                code, n = np.unique(held, return_counts=True)
-                yield pd.DataFrame({"words": size, "code": code.view(np.int64), "n": n})
+                code, n = np.unique(held.astype(np.uint32), return_counts=True)
+                yield pd.DataFrame({"words": size, "code": code.view(np.int32), "n": n})
 
-    counted = coded.mapInPandas(count, "words int, code long, n long").groupBy("words", "code").agg(F.sum("n").alias("n"))
+    counted = coded.mapInPandas(count, "words int, code int, n long").groupBy("words", "code").agg(F.sum("n").alias("n"))
     frequent = stored(counted.where(F.col("n") >= min_count).drop("n"), "phrase-codes")
     return frequent_map(frequent.where(F.col("words") == longest)), frequent_map(frequent.where(F.col("words") < longest))
 

@@ -167,6 +167,22 @@ def test_counted_phrases_do_not_grow_with_the_partitions(spark, monkeypatch):
     assert found == 151 and tables["phrase-runs"].count() <= spark.sparkContext.defaultParallelism * found
 
 
+def test_screening_sends_half_codes(spark, monkeypatch):
+    texts = [(f"a{i} b{i}. c{i}", lang) for i in range(200) for lang in ("en", None) for _ in range(3)] + [(None, "en"), ("", None)]
+    docs = spark.createDataFrame(texts, "text string, lang string").repartition(3)
+    store, screened = phrases.stored, []
+
+    def watched(df, name):
+        if name == "phrase-codes":
+            screened.append(dict(df.dtypes)["code"])
+        return store(df, name)
+
+    monkeypatch.setattr(phrases, "stored", watched)
+    found = {(r["lang"], r["phrase"], r["a"]) for r in phrases.mine_phrases(docs, min_count=3).collect()}
+    assert found == {(lang, f"a{i} b{i}", 3) for i in range(200) for lang in ("en", "und")}
+    assert set(screened) == {"int"}
+
+
 def test_texts_of_a_large_batch_are_not_all_held_at_once():
     languages = [f"l{i % 40}" for i in range(2000)]
     batch = pa.record_batch({"lang": pa.array(languages), "text": pa.array([f"{i:019998} y" for i in range(2000)])})
