Repeated passages: sort only suffixes that begin like another one

Symptom: op2_suffix_array_dedup spends most of its CPU time in Python, on texts of which few passages repeat.
Evidence: At 0.51 GB the suffix search takes 237 of 442 task seconds. It copies, sorts and compares up to 368 bytes for every window, though most windows of a file share only a short gram.
Fix: Hash the first 200 bytes of every suffix and leave out those whose hash is found once, since they cannot be part of a repeat. The rest goes through the same suffix array and interval tree, which now counts changes of the byte before once instead of once per interval.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1086 -> 745 s, shuffle 3.12 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.32 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 9923 -> 5923 s, shuffle 39.96 -> 40.04 GB, spill 2.98 -> 2.65 GB, read 35.68 -> 35.68 GB, longest task 84 -> 39 s, peak JVM execution memory of a task 1040 -> 1309 MB; with hot keys, at 0.6 GB of input CPU 643 -> 531 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -29,13 +29,14 @@ TRAY = 1 << 19  # bytes of whole files that share a suffix array
 EDGE = -1  # in place of a byte beyond a segment
 
 
-def _gram_hashes(octets: np.ndarray) -> np.ndarray:
-    """A hash of the GRAM bytes from each position on."""
+def _hashes(octets: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position on."""
     hashes, width, factor = octets.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
-    while width < GRAM:
-        hashes = hashes[:-width] * np.uint64(factor) + hashes[width:]
+    while width < length:
+        step = min(width, length - width)  # the last two parts may overlap
+        hashes = hashes[:-step] * np.uint64(factor) + hashes[step:]
         factor = factor * factor % (1 << 64)
-        width *= 2
+        width += step
     hashes ^= hashes >> np.uint64(31)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(29)
@@ -44,7 +45,7 @@ def _gram_hashes(octets: np.ndarray) -> np.ndarray:
 
 def _segments(octets: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows, gram hash and gram position of each segment."""
-    hashes = _gram_hashes(octets)
+    hashes = _hashes(octets, GRAM)
     low = np.uint64(CHUNK - 1)
     least = (hashes & ~low) | np.arange(hashes.size, dtype=np.uint64)
     grams, width = min_length - GRAM + 1, 1
@@ -103,14 +104,24 @@ def _gathered(cut):
     return gather
 
 
+def repeated_places(octets: np.ndarray, ends: np.ndarray, min_length: int) -> np.ndarray:
+    """Where a string goes on for ``min_length`` bytes whose hash is found at another place too."""
+    places = np.flatnonzero(ends - np.arange(octets.size) >= min_length)
+    if not places.size:
+        return places
+    _, same, n = np.unique(_hashes(octets, min_length)[places], return_inverse=True, return_counts=True)
+    return places[n[same] > 1]
+
+
 def suffix_order(octets: np.ndarray, ends: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted suffixes of strings laid end to end, and each one's common prefix with the one before.
 
     ``ends`` has the end of the string at every position; no suffix crosses it.
-    Suffixes shorter than ``min_length`` hold no repeat and are left out.  Bytes of
-    UTF-8 are below 255, so they are raised by one and zero marks a string's end.
+    Suffixes that are shorter than ``min_length``, or begin like no other for that many
+    bytes, hold no repeat and are left out before they are sorted.  Bytes of UTF-8 are
+    below 255, so they are raised by one and zero marks a string's end.
     """
-    places = np.flatnonzero(ends - np.arange(octets.size) >= min_length)
+    places = repeated_places(octets, ends, min_length)
     if not places.size:
         return places, places
     left = ends[places] - places
@@ -138,16 +149,16 @@ def maximal_repeats(octets: np.ndarray, ends: np.ndarray, starts: np.ndarray, mi
     deep = np.flatnonzero(common >= min_length)
     if not deep.size:
         return
+    changes = np.r_[0, np.cumsum(before[1:] != before[:-1])]
     breaks = np.flatnonzero(np.diff(deep) > 1)
     for lo, hi in zip(np.r_[deep[0], deep[breaks + 1]].tolist(), np.r_[deep[breaks], deep[-1]].tolist()):
-        lefts, depths = before[lo - 1 : hi + 1], common[lo : hi + 1].tolist() + [0]
-        changes = np.r_[0, np.cumsum(lefts[1:] != lefts[:-1])]
+        depths = common[lo : hi + 1].tolist() + [0]
         stack: list[tuple[int, int]] = []  # common prefix, first suffix
         for i, depth in enumerate(depths):
             first = i
             while stack and stack[-1][0] > depth:
                 length, first = stack.pop()
-                if changes[i] > changes[first]:
+                if changes[lo - 1 + i] > changes[lo - 1 + first]:
                     yield length, order[lo - 1 + first : lo + i]
             if depth and (not stack or stack[-1][0] < depth):
                 stack.append((depth, first))
