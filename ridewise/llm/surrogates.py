Personal data: join only the texts that have some

Symptom: op7_pii shuffles and sorts every text, more than it reads, though most texts have nothing to replace.
Evidence: At 0.51 GB the join of texts to their replacements writes 565 of the 575 MB shuffled, for 16,285 of 256,410 texts with personal data. The search itself takes 254 task seconds, as eight patterns are tried at every character.
Fix: Texts in which a pattern matches are stored and joined; all others pass through without a shuffle. That searches texts twice, so the combined pattern now first looks at one character and skips patterns that cannot begin there. It finds the same strings as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 682 -> 590 s, shuffle 0.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.29 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4721 -> 3735 s, shuffle 6.96 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.89 GB, longest task 98 -> 40 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 330 -> 330 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.38 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -40,7 +40,16 @@ PATTERNS = {
     # A name ends before a genitive 's.
     "name": rf"(?=[{''.join(sorted({t[0] for t in TITLES}))}])(?<!\p{{L}})(?:(?:{'|'.join(TITLES)})\.? )++\p{{Lu}}{REST}(?: \p{{Lu}}{REST})?",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+
+
+def _one_of(*kinds: str) -> str:
+    return "|".join(f"(?:{PATTERNS[kind]})" for kind in kinds)
+
+
+# Any of them, in their order.  Most places in a text are ruled out by one character, which is
+# much cheaper than trying every pattern: after a small letter only numbers and accounts begin.
+NUMBERS = rf"(?=[+(\d])(?:{_one_of('ip', 'phone', 'ssn', 'card')})|(?=[A-Z])(?:{_one_of('iban')})"
+ANY = f"(?<![a-z])(?:{_one_of('email')}|{NUMBERS}|{_one_of('secret', 'name')})|{NUMBERS}"
 COUNTRY = r"\A\+\d{1,3}(?=[ .(-])"  # of a phone number
 PARTS = "array<struct<kind:string,value:string>>"
 
@@ -205,10 +214,15 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     endings of addresses stay.
     A null text stays null with no replacement; rows repeated in full are treated
     alike.  Other columns are ignored.
+
+    Only texts with something to replace are joined to their replacements; all others
+    pass through as they are read.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    has_any = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    personal = stored(rows.where(has_any), "personal-texts")
     found = stored(
-        rows.select("row_key", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "entity"))
+        personal.select("row_key", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "entity"))
         .distinct()
         .select("row_key", "place", F.posexplode(parts_of(F.col("entity"))).alias("part", "p"))
         .select("row_key", "place", "part", "p.kind", F.col("p.value").alias("written"))
@@ -236,9 +250,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         )
         .withColumn("mentions", _mentions(F.col("names")))
     )
-    joined = rows.join(replaced, F.col("row_key") == F.col("_key"), "left").withColumn(
-        "between", F.when(F.col("surrogates").isNotNull(), F.split("text", ANY, -1))
-    )
+    joined = personal.join(replaced, F.col("row_key") == F.col("_key")).withColumn("between", F.split("text", ANY, -1))
 
     def renamed(kept: Column) -> Column:
         new = F.transform(
@@ -255,8 +267,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     rebuilt = F.array_join(
         F.flatten(F.zip_with(between, "surrogates", lambda kept, new: F.array(kept, F.coalesce(new, F.lit(""))))), ""
     )
-    return joined.select(
+    changed = joined.select(
         "doc_id",
-        F.when(F.col("surrogates").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),
-        (F.coalesce(F.size("surrogates"), F.lit(0)) + F.when(F.col("mentions").isNull(), 0).otherwise(again)).cast("long").alias("n_replaced"),
+        rebuilt.alias("text"),
+        (F.size("surrogates") + F.when(F.col("mentions").isNull(), 0).otherwise(again)).cast("long").alias("n_replaced"),
     )
+    return changed.unionByName(rows.where(~has_any).select("doc_id", "text", F.lit(0).cast("long").alias("n_replaced")))

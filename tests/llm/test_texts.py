@@ -272,6 +272,35 @@ def test_spellings_share_a_surrogate(spark):
     assert spaced.replace(" ", "") == plain != "4" + "1" * 15
 
 
+def test_only_texts_with_personal_data_are_joined(spark, monkeypatch):
+    """The address is made up for this test."""
+    rows = [(1, "Ask ann.lee@mail.example.com."), (1, "Ask ann.lee@mail.example.com."), (1, "nothing here"), (2, None), (None, ""), (None, "x"), (None, "x")]
+    store, tables = surrogates.stored, {}
+
+    def watched(df, name):
+        tables[name] = store(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(surrogates, "stored", watched)
+    got = [tuple(r) for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id int, text string"), "secret").collect()]
+    assert tables["personal-texts"].count() == 2
+    assert Counter(r for r in got if not r[2]) == Counter((*r, 0) for r in rows[2:])
+    changed = [r for r in got if r[2]]
+    assert len(changed) == 2 and changed[0] == changed[1] and changed[0][::2] == (1, 1) and "ann.lee" not in changed[0][1]
+
+
+def test_all_patterns_at_once_find_what_they_find_in_turn(spark):
+    """Random texts from parts of made-up addresses, numbers, keys and names."""
+    rng = np.random.default_rng(6)
+    parts = "a x7 é É Z _ . - + ( ) @ , Mr Dr. Ada O'Neil ann@b.cd 1.2.3.4 10 123 555-010-9999 (555) +49 078-05-1120 4111 DE12 AB3C".split()
+    parts += [" ", " ", "0a" * 16, "sk-" + "b" * 20, "AKIA" + "C" * 16]
+    texts = spark.createDataFrame([("".join(rng.choice(parts, 14)),) for _ in range(5000)], "text string")
+    found = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    in_turn = "|".join(f"(?:{p})" for p in surrogates.PATTERNS.values())
+    both = texts.select(found(surrogates.ANY).alias("a"), found(in_turn).alias("b"))
+    assert both.where("size(a) > 0").count() > 1000 and both.where("a <> b").isEmpty()
+
+
 def test_very_long_names_and_addresses(spark):
     """Made-up texts that would exhaust a matcher that recurses."""
     texts = ["Mr. A" + "b" * 200_000 + " left.", "x@" + "a." * 100_000 + "com", "+1 " * 50_000]
