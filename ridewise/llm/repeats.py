Repeated passages: put segments of many texts into one frame

Symptom: op2_suffix_array_dedup spends much Python time before any passage is compared.
Evidence: Cutting texts into segments takes 120 task seconds at 0.51 GB. A profile shows nearly half of it in building one pandas frame per text, to be joined into larger ones right after.
Fix: Keep the arrays of each text and build one frame for every 100,000 rows. The rows are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1086 -> 745 s, shuffle 3.12 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.32 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 9923 -> 5923 s, shuffle 39.96 -> 40.04 GB, spill 2.98 -> 2.65 GB, read 35.68 -> 35.68 GB, longest task 84 -> 39 s, peak JVM execution memory of a task 1040 -> 1309 MB; with hot keys, at 0.6 GB of input CPU 643 -> 531 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -70,7 +70,7 @@ def segments_of(raw: bytes, min_length: int) -> Iterator[tuple[np.ndarray, np.nd
 def file_segments(docs: DataFrame, min_length: int) -> DataFrame:
     """``key, segment, row_key, first, windows`` of every segment: hashes and places only."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for row_key, text in zip(batch["row_key"], batch["text"]):
                 raw = text.encode()
@@ -78,28 +78,28 @@ def file_segments(docs: DataFrame, min_length: int) -> DataFrame:
                     digest, view = xxhash.xxh3_64_intdigest, memoryview(raw)
                     ends = first + windows + (min_length - 1)
                     segment = np.array([digest(view[a:b]) for a, b in zip(first.tolist(), ends.tolist())], np.uint64)
-                    yield pd.DataFrame(
-                        {"key": keys.view(np.int64), "segment": segment.view(np.int64), "row_key": row_key, "first": first, "windows": windows}
-                    )
+                    yield keys.view(np.int64), segment.view(np.int64), np.full(first.size, row_key), first, windows
 
+    columns = ["key", "segment", "row_key", "first", "windows"]
     return docs.select("row_key", "text").mapInPandas(
-        _gathered(cut), "key long, segment long, row_key long, first long, windows int"
+        _gathered(cut, columns), "key long, segment long, row_key long, first long, windows int"
     )
 
 
-def _gathered(cut):
-    """Join the small frames that ``cut`` yields into fewer, larger ones."""
+def _gathered(cut, columns: list[str]):
+    """Frames of many rows from the few values per column that ``cut`` yields at a time."""
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, rows = [], 0
-        for frame in cut(batches):
-            held.append(frame)
-            rows += len(frame)
+        frame = lambda: pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held)))))
+        for values in cut(batches):
+            held.append(values)
+            rows += len(values[0])
             if rows >= 100_000:
-                yield pd.concat(held, ignore_index=True)
+                yield frame()
                 held, rows = [], 0
         if held:
-            yield pd.concat(held, ignore_index=True)
+            yield frame()
 
     return gather
 
